@@ -1,0 +1,128 @@
+"""A thin versioned keyed table on Parquet.
+
+Rows live in hash buckets of the key; every committed change is a new
+version.  A merge rewrites only the buckets its batch touches and then
+commits a small manifest listing, for every bucket, the folder holding
+its current rows.  Readers resolve the newest manifest, so they never see
+a partly written table, and a merge never overwrites files being read.
+
+Each manifest also records the id of the batch that produced it, so a
+batch that is delivered again (a replayed micro-batch) is recognised and
+skipped.  The log is written and read with Spark alone.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version BIGINT, batch_id STRING, bucket INT, path STRING"
+BUCKET_COL = "key_bucket"
+
+
+def bucket_of(key_cols: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """A table keyed by ``key_cols``, stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], buckets: int = 16,
+                 files_per_bucket: int = 1):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key_cols = list(key_cols)
+        self.buckets = buckets
+        self.files_per_bucket = files_per_bucket
+
+    # -- log -------------------------------------------------------------
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
+
+    def _log_exists(self) -> bool:
+        try:
+            self._log().limit(1).collect()
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
+
+    def current(self) -> tuple[int, dict[int, str]]:
+        """(version, bucket -> folder) of the newest committed manifest."""
+        if not self._log_exists():
+            return 0, {}
+        log = self._log()
+        top = log.agg(F.max("version").alias("v")).collect()[0]["v"]
+        if top is None:
+            return 0, {}
+        rows = log.where(F.col("version") == top).where("bucket IS NOT NULL").select("bucket", "path").collect()
+        return int(top), {int(r["bucket"]): r["path"] for r in rows}
+
+    def finished_batches(self) -> set[str]:
+        """Ids of the batches already committed."""
+        if not self._log_exists():
+            return set()
+        return {r["batch_id"] for r in self._log().select("batch_id").distinct().collect()}
+
+    def _commit(self, version: int, batch_id: str, paths: dict[int, str]) -> None:
+        rows = [(version, batch_id, b, p) for b, p in sorted(paths.items())] or [(version, batch_id, None, None)]
+        manifest = self.spark.createDataFrame(rows, LOG_SCHEMA)
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version:012d}")
+
+    # -- reads -----------------------------------------------------------
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The current rows (empty with ``schema`` when nothing is stored)."""
+        _, paths = self.current()
+        if not paths:
+            if schema is None:
+                raise ValueError(f"keyed table {self.root} is empty")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths.values()).drop(BUCKET_COL)
+
+    # -- writes ----------------------------------------------------------
+    def overwrite(self, df: DataFrame, batch_id: str) -> bool:
+        """Replace the whole table with ``df`` (one row per key)."""
+        return self._write(df, batch_id, replace_all=True)
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Upsert ``batch`` (one row per key): a batch key replaces the stored
+        row entirely, other rows stay, new keys are added.  Only touched
+        buckets are rewritten.  Returns False when ``batch_id`` was already
+        committed (the merge is then skipped)."""
+        return self._write(batch, batch_id, replace_all=False)
+
+    def _write(self, batch: DataFrame, batch_id: str, replace_all: bool) -> bool:
+        if batch_id in self.finished_batches():
+            return False
+        version, paths = self.current()
+        new_version = version + 1
+        keyed = batch.withColumn(BUCKET_COL, bucket_of(self.key_cols, self.buckets))
+        if replace_all:
+            merged, touched = keyed, list(range(self.buckets))
+        else:
+            touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
+            old_paths = [paths[b] for b in touched if b in paths]
+            if old_paths:
+                old = self.spark.read.parquet(*old_paths).withColumn(
+                    BUCKET_COL, bucket_of(self.key_cols, self.buckets)
+                )
+                kept = old.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
+                merged = kept.unionByName(keyed)
+            else:
+                merged = keyed
+        folder = f"{self.root}/data/v={new_version:012d}-{uuid.uuid4().hex[:8]}"
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols], F.lit("spread")), F.lit(self.files_per_bucket))
+        merged.repartition(BUCKET_COL, spread).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(folder)
+        new_paths = {} if replace_all else dict(paths)
+        for b in touched:
+            new_paths.pop(b, None)
+        written = [r[0] for r in self.spark.read.parquet(folder).select(BUCKET_COL).distinct().collect()]
+        for b in written:
+            new_paths[int(b)] = f"{folder}/{BUCKET_COL}={b}"
+        self._commit(new_version, batch_id, new_paths)
+        return True
