@@ -343,3 +343,94 @@ def serving_tables(spark: SparkSession, root: str) -> DataFrame:
         back = _write_and_read(spark, df, name, f"{run}/{name}")
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+
+
+# -- user stores --------------------------------------------------------------
+
+def _kept(spark: SparkSession, root: str) -> DataFrame:
+    return serving.kept_messages(parsed_feed(spark, root))
+
+
+def user_table(spark: SparkSession, path: str, buckets: int = 16) -> KeyedTable:
+    """The relational user table kept as a keyed table under ``path``."""
+    return KeyedTable(spark, path, ["id"], buckets=buckets)
+
+
+def upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merge one batch of messages into the stored user table."""
+    table = user_table(spark, new_run_dir(spark, "users"))
+    stored = _table(spark, root, "stored_users").select(*USER_COLUMNS)
+    table.overwrite(stored, "stored")
+    current = table.read(USER_DDL)
+    changes = user_plans.upsert_changes(_kept(spark, root), current, normalizer(spark, root))
+    table.merge(changes, "batch")
+    return table.read(USER_DDL).select(*USER_COLUMNS)
+
+
+def replace_or_publish_users(spark: SparkSession, root: str) -> DataFrame:
+    """Replace known users' documents; publish every unknown-user row."""
+    run = new_run_dir(spark, "user_docs")
+    store = KeyedTable(spark, f"{run}/store", ["id_str"])
+    store.overwrite(_table(spark, root, "user_docs").select("id_str", "doc"), "stored")
+    current = store.read("id_str STRING, doc STRING")
+    replacements, unknown = user_plans.replace_or_publish(_kept(spark, root), current)
+    store.merge(replacements, "batch")
+    publish(topic_records(unknown.select(F.col("doc").alias("value")), topics.USERS_RAW), f"{run}/topics")
+    stored = store.read("id_str STRING, doc STRING").select(F.lit("stored").alias("action"), "id_str", "doc")
+    published = unknown.select(F.lit("published").alias("action"), "id_str", "doc")
+    return stored.unionByName(published)
+
+
+def merge_posts_into_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the batch's latest flat posts into the keyed post archive."""
+    archive = KeyedTable(spark, new_run_dir(spark, "post_archive"), ["id"])
+    archive.overwrite(_table(spark, root, "post_archive").select(*ARCHIVE_COLUMNS), "stored")
+    batch = serving.posts_by_id(_batch(spark, root)).select(*ARCHIVE_COLUMNS)
+    archive.merge(batch, "batch")
+    return archive.read().select(*ARCHIVE_COLUMNS)
+
+
+# -- exports and appends ------------------------------------------------------
+
+def export_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored English posts since the export date, to one headed CSV file."""
+    path = new_run_dir(spark, "export_posts")
+    return exports.export_posts(_table(spark, root, "post_archive"), path, EXPORT_SINCE, EXPORT_LANG)
+
+
+def export_from_messages(spark: SparkSession, root: str) -> DataFrame:
+    """From raw messages, English flat posts since the export date."""
+    return exports.flat_export_rows(parsed_feed(spark, root), EXPORT_SINCE, EXPORT_LANG)
+
+
+def backfill_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The analytic post table copied into a year/month layout."""
+    return exports.backfill_by_month(_table(spark, root, "analytic_posts"), new_run_dir(spark, "backfill"))
+
+
+def _routed(spark: SparkSession, root: str) -> DataFrame:
+    return routing.route_by_country(accepted_feed(spark, root), HOME_CODE, SECONDARY_CODE)
+
+
+def append_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Flat placed posts of the batch appended to a header-less CSV folder."""
+    routed = _routed(spark, root).where(F.col("route").isin(*routing.PLACED_ROUTES))
+    rows = posts.stringify_lists(flatten.flatten_placed(routed, "fullest", recode=True)).select(*FLAT_COLUMNS)
+    return files.append_csv(rows, new_run_dir(spark, "posts_csv"), "batch", files.ddl_of(rows))
+
+
+def append_jdbc(spark: SparkSession, root: str) -> DataFrame:
+    """Placeless posts of the batch appended to the relational post table
+    (a Parquet-backed table here; a JDBC URL selects a real database)."""
+    routed = _routed(spark, root).where(F.col("route") == routing.PLACELESS)
+    rows = flatten.flatten_placeless(routed).select(*FLAT_COLUMNS)
+    run = new_run_dir(spark, "posts_table")
+    RelationalTable("posts", path=f"{run}/batch=batch").append(rows)
+    return spark.read.schema(files.ddl_of(rows)).parquet(f"{run}/batch=batch")
+
+
+def write_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Flat users, raw posts and flat posts of the batch, published."""
+    target = new_run_dir(spark, "topics")
+    publish(topics.batch_records(_routed(spark, root), normalizer(spark, root)), target)
+    return read_topics(spark, target)
