@@ -28,7 +28,7 @@ from feedweave.sinks.keyed import KeyedTable
 from feedweave.sinks.relational import RelationalTable
 from feedweave.sinks.topics import publish, read_topics, topic_records
 from feedweave.sources.messages import accepted, parse_messages, rejected
-from feedweave.sources.tables import read_table
+from feedweave.sources.tables import read_table, spread_over_cores
 
 EXPORT_SINCE = "2024-01-16"
 EXPORT_LANG = "en"
@@ -48,7 +48,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def parsed_feed(spark: SparkSession, root: str) -> DataFrame:
     """The message feed parsed once against the declared schema."""
-    return parse_messages(_table(spark, root, "messages"))
+    return parse_messages(spread_over_cores(_table(spark, root, "messages")))
 
 
 def accepted_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -120,11 +120,14 @@ def first_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def user_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each message's whole user object and its id_str."""
-    msgs = _table(spark, root, "messages")
-    doc = records.user_object_json(F.col("value"))
-    v = records.variant_object(F.col("value"))
-    id_str = F.when(doc.isNotNull(), F.try_variant_get(v, "$.user.id_str", "string"))
-    return msgs.select("seq", id_str.alias("id_str"), doc.alias("doc"))
+    msgs = _table(spark, root, "messages").select("seq", records.variant_object(F.col("value")).alias("v"))
+    user = F.try_variant_get(F.col("v"), "$.user", "variant")
+    docs = msgs.select("seq", F.when(~F.is_variant_null(user), user).alias("user"))
+    return docs.select(
+        "seq",
+        F.try_variant_get(F.col("user"), "$.id_str", "string").alias("id_str"),
+        F.to_json(F.col("user")).alias("doc"),
+    )
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -39,11 +39,17 @@ def parse_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
 
     A value that fails to parse gets NULL in every field of ``msg`` (Spark
     may otherwise keep the fields it read before the failure), so a
-    malformed row never leaks partial data.
+    malformed row never leaks partial data.  The result has one row per
+    input row.
     """
     value = F.col(value_col)
     raw = F.from_json(value, PARSE_SCHEMA, PARSE_OPTIONS)
-    parsed = feed.withColumn("_raw", raw)
+    # The parse is a generator step (one element in, one row out).  Filters
+    # on the parsed fields cannot be pushed below a generator, so the JSON
+    # text is parsed exactly once per row; a plain projection would let
+    # filter pushdown substitute the parser into every predicate that reads
+    # a field, parsing the same text many times.
+    parsed = feed.select("*", F.explode(F.array(raw)).alias("_raw"))
     corrupt = F.col("_raw").getField(CORRUPT_COLUMN)
     ok = F.col("_raw").isNotNull() & corrupt.isNull()
     msg = F.when(ok, F.col("_raw").dropFields(CORRUPT_COLUMN))
