@@ -38,41 +38,50 @@ class KeyedTable:
         self.key_cols = list(key_cols)
         self.buckets = buckets
         self.files_per_bucket = files_per_bucket
+        self._cached: tuple[int, dict[int, str], set[str]] | None = None
 
     # -- log -------------------------------------------------------------
     def _log(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
 
-    def _log_exists(self) -> bool:
+    def _state(self) -> tuple[int, dict[int, str], set[str]]:
+        """(version, bucket -> folder, committed batch ids).
+
+        Read from the log once and then kept up to date by this object's own
+        commits (one writer per table)."""
+        if self._cached is None:
+            self._cached = self._read_state()
+        version, paths, batches = self._cached
+        return version, dict(paths), set(batches)
+
+    def _read_state(self) -> tuple[int, dict[int, str], set[str]]:
         try:
-            self._log().limit(1).collect()
+            rows = self._log().collect()
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return False
+                return 0, {}, set()
             raise
-        return True
+        if not rows:
+            return 0, {}, set()
+        top = max(r["version"] for r in rows)
+        paths = {int(r["bucket"]): r["path"] for r in rows if r["version"] == top and r["bucket"] is not None}
+        return int(top), paths, {r["batch_id"] for r in rows}
 
     def current(self) -> tuple[int, dict[int, str]]:
         """(version, bucket -> folder) of the newest committed manifest."""
-        if not self._log_exists():
-            return 0, {}
-        log = self._log()
-        top = log.agg(F.max("version").alias("v")).collect()[0]["v"]
-        if top is None:
-            return 0, {}
-        rows = log.where(F.col("version") == top).where("bucket IS NOT NULL").select("bucket", "path").collect()
-        return int(top), {int(r["bucket"]): r["path"] for r in rows}
+        version, paths, _ = self._state()
+        return version, paths
 
     def finished_batches(self) -> set[str]:
         """Ids of the batches already committed."""
-        if not self._log_exists():
-            return set()
-        return {r["batch_id"] for r in self._log().select("batch_id").distinct().collect()}
+        return self._state()[2]
 
     def _commit(self, version: int, batch_id: str, paths: dict[int, str]) -> None:
         rows = [(version, batch_id, b, p) for b, p in sorted(paths.items())] or [(version, batch_id, None, None)]
         manifest = self.spark.createDataFrame(rows, LOG_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version:012d}")
+        batches = self._state()[2] | {batch_id}
+        self._cached = (version, dict(paths), batches)
 
     # -- reads -----------------------------------------------------------
     def read(self, schema: str | None = None) -> DataFrame:
@@ -97,32 +106,27 @@ class KeyedTable:
         return self._write(batch, batch_id, replace_all=False)
 
     def _write(self, batch: DataFrame, batch_id: str, replace_all: bool) -> bool:
-        if batch_id in self.finished_batches():
+        version, paths, finished = self._state()
+        if batch_id in finished:
             return False
-        version, paths = self.current()
         new_version = version + 1
         keyed = batch.withColumn(BUCKET_COL, bucket_of(self.key_cols, self.buckets))
-        if replace_all:
-            merged, touched = keyed, list(range(self.buckets))
-        else:
-            touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
-            old_paths = [paths[b] for b in touched if b in paths]
+        touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
+        new_paths = {} if replace_all else dict(paths)
+        if touched:
+            merged = keyed
+            old_paths = [] if replace_all else [paths[b] for b in touched if b in paths]
             if old_paths:
                 old = self.spark.read.parquet(*old_paths).withColumn(
                     BUCKET_COL, bucket_of(self.key_cols, self.buckets)
                 )
                 kept = old.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
                 merged = kept.unionByName(keyed)
-            else:
-                merged = keyed
-        folder = f"{self.root}/data/v={new_version:012d}-{uuid.uuid4().hex[:8]}"
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols], F.lit("spread")), F.lit(self.files_per_bucket))
-        merged.repartition(BUCKET_COL, spread).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(folder)
-        new_paths = {} if replace_all else dict(paths)
-        for b in touched:
-            new_paths.pop(b, None)
-        written = [r[0] for r in self.spark.read.parquet(folder).select(BUCKET_COL).distinct().collect()]
-        for b in written:
-            new_paths[int(b)] = f"{folder}/{BUCKET_COL}={b}"
+            folder = f"{self.root}/data/v={new_version:012d}-{uuid.uuid4().hex[:8]}"
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols], F.lit("spread")),
+                            F.lit(self.files_per_bucket))
+            merged.repartition(BUCKET_COL, spread).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(folder)
+            for b in touched:
+                new_paths[int(b)] = f"{folder}/{BUCKET_COL}={b}"
         self._commit(new_version, batch_id, new_paths)
         return True
