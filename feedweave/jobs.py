@@ -122,11 +122,14 @@ def user_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each message's whole user object and its id_str."""
     msgs = _table(spark, root, "messages").select("seq", records.variant_object(F.col("value")).alias("v"))
     user = F.try_variant_get(F.col("v"), "$.user", "variant")
-    docs = msgs.select("seq", F.when(~F.is_variant_null(user), user).alias("user"))
+    # Only an object is a user document: a missing, null or scalar user
+    # gives NULL for both columns.
+    docs = msgs.select("seq", user.alias("user"), F.to_json(user).alias("doc"))
+    is_doc = F.col("doc").startswith("{")
     return docs.select(
         "seq",
-        F.try_variant_get(F.col("user"), "$.id_str", "string").alias("id_str"),
-        F.to_json(F.col("user")).alias("doc"),
+        F.when(is_doc, F.try_variant_get(F.col("user"), "$.id_str", "string")).alias("id_str"),
+        F.when(is_doc, F.col("doc")).alias("doc"),
     )
 
 
