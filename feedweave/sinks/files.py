@@ -19,7 +19,6 @@ CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
