@@ -22,7 +22,7 @@ from feedweave.operators import filters, flatten, locations, posts, routing, use
 from feedweave.plans import exports, serving, topics
 from feedweave.plans import users as user_plans
 from feedweave.schema import FLAT_COLUMNS, USER_COLUMNS, USER_DDL
-from feedweave.session import new_run_dir, use_utc
+from feedweave.session import new_run_dir, run_together, use_utc
 from feedweave.sinks import files
 from feedweave.sinks.keyed import KeyedTable
 from feedweave.sinks.relational import RelationalTable
@@ -344,11 +344,11 @@ def serving_tables(spark: SparkSession, root: str) -> DataFrame:
         "serve_posts_users_by_month": serving.posts_users_by_month(rows),
         "serve_posts_users_by_country": serving.posts_users_by_country(rows),
     }
-    counts = []
-    for name, df in tables.items():
-        back = _write_and_read(spark, df, name, f"{run}/{name}")
-        counts.append((name, back.count()))
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    def write(name: str, df: DataFrame):
+        return lambda: _write_and_read(spark, df, name, f"{run}/{name}").count()
+
+    counts = run_together({name: write(name, df) for name, df in tables.items()})
+    return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
 
 
 # -- user stores --------------------------------------------------------------

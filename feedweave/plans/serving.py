@@ -116,7 +116,7 @@ LAYOUTS = {
     "serve_posts_users_by_country": ServingLayout("serve_posts_users_by_country", (), text_partition="country"),
     "serve_posts_by_country": ServingLayout("serve_posts_by_country", (), text_partition="country"),
 }
-ID_BUCKETS = 64
+ID_BUCKETS = 16
 
 
 def write_serving_table(df: DataFrame, path: str, layout: ServingLayout, buckets: int = ID_BUCKETS) -> list[str]:

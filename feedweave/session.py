@@ -69,3 +69,21 @@ def bounded_rows(df: DataFrame, limit: int) -> list | None:
     if len(rows) > limit:
         return None
     return rows
+
+
+def run_together(tasks: dict) -> dict:
+    """Run independent Spark actions (name -> callable) from several driver
+    threads so their jobs share the cluster, and return their results.
+
+    Writes of different tables from one staged batch do not depend on each
+    other; submitting them together lets the scheduler overlap their
+    stages instead of leaving cores idle between small jobs.  The first
+    error is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
