@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,19 @@ class KeyedTable:
         version, paths, finished = self._state()
         if batch_id in finished:
             return False
+        # The batch is used twice (to find the touched buckets, then to write
+        # them), so it is computed once and kept until the write is done.
+        keyed = batch.withColumn(BUCKET_COL, bucket_of(self.key_cols, self.buckets)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            return self._write_keyed(keyed, batch_id, replace_all, version, paths)
+        finally:
+            keyed.unpersist()
+
+    def _write_keyed(self, keyed: DataFrame, batch_id: str, replace_all: bool, version: int,
+                     paths: dict[int, str]) -> bool:
         new_version = version + 1
-        keyed = batch.withColumn(BUCKET_COL, bucket_of(self.key_cols, self.buckets))
         touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
         new_paths = {} if replace_all else dict(paths)
         if touched:
