@@ -52,14 +52,17 @@ def parsed_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the parsed feed."""
     return accepted(parsed_feed(spark, root))
 
 
 def normalizer(spark: SparkSession, root: str) -> locations.LocationNormalizer:
+    """The location normaliser built from the gazetteer and country names."""
     return locations.LocationNormalizer.from_tables(_table(spark, root, "gazetteer"), _table(spark, root, "country_names"))
 
 
 def subscription(spark: SparkSession, root: str, terms=True, accounts=True, boxes=True) -> filters.Subscription:
+    """The watch lists as one subscription (each list optional)."""
     return filters.Subscription(
         terms=_table(spark, root, "watch_terms") if terms else None,
         accounts=_table(spark, root, "watch_accounts") if accounts else None,
@@ -253,10 +256,12 @@ def add_year_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtag texts of each accepted message, in order."""
     return accepted_feed(spark, root).select("seq", entities.hashtags(F.col("msg")).alias("hashtags"))
 
 
 def extract_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentioned account ids and names of each accepted message, as parallel lists."""
     msg = F.col("msg")
     return accepted_feed(spark, root).select(
         "seq", entities.mention_ids(msg).alias("user_mentions_id"), entities.mention_names(msg).alias("user_mentions_name")
@@ -264,24 +269,29 @@ def extract_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_rings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ring of each accepted message's place box."""
     return flatten.explode_rings(_placed(spark, root))
 
 
 def format_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Each place ring rendered as ((x,y),(x,y)) text."""
     return flatten.format_rings(_placed(spark, root))
 
 
 def stringify_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The list columns of stored posts as bracketed text for CSV."""
     stored = _table(spark, root, "post_archive").select("id", "hashtags", "user_mentions_id", "user_mentions_name")
     return posts.stringify_lists(stored)
 
 
 def recode_country(spark: SparkSession, root: str) -> DataFrame:
+    """Stored post countries with the localised Japanese name recoded."""
     stored = _table(spark, root, "post_archive")
     return stored.select("id", flatten.recode_country(F.col("country")).alias("country"))
 
 
 def to_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored user as a JSON record; NULL text becomes ""."""
     stored = _table(spark, root, "stored_users")
     return stored.select("id", records.json_record(stored, USER_COLUMNS).alias("json"))
 
@@ -304,22 +314,27 @@ def serve_posts_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_posts_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """Latest post per (language, id), partitioned by language."""
     return _write_and_read(spark, serving.posts_by_lang(_batch(spark, root)), "serve_posts_by_lang")
 
 
 def serve_posts_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Latest post per (country, id), partitioned by country."""
     return _write_and_read(spark, serving.posts_by_country(_batch(spark, root)), "serve_posts_by_country")
 
 
 def serve_posts_users_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with their author as of the post, per (year, month, id), partitioned by month."""
     return _write_and_read(spark, serving.posts_users_by_month(_batch(spark, root)), "serve_posts_users_by_month")
 
 
 def serve_posts_users_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with their author as of the post, per (country, time, id), partitioned by country."""
     return _write_and_read(spark, serving.posts_users_by_country(_batch(spark, root)), "serve_posts_users_by_country")
 
 
 def serve_users_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's profile from their latest message, partitioned by id bucket."""
     kept = serving.with_clean_user(serving.kept_messages(parsed_feed(spark, root)), normalizer(spark, root))
     return _write_and_read(spark, serving.users_by_id(kept), "serve_users_by_id")
 
