@@ -41,6 +41,5 @@ def backfill_by_month(table: DataFrame, path: str, text_col: str = "createdat")
     strict text timestamps; unreadable ones form the NULL partition.
     Returns the rows read back."""
     rows = add_year_month_from_text(table, text_col)
-    spread = "id" if "id" in rows.columns else None
-    write_partitioned(rows, path, ["created_year", "created_month"], spread_col=spread)
+    write_partitioned(rows, path, ["created_year", "created_month"])
     return rows.sparkSession.read.schema(ddl_of(rows)).parquet(path).select(*rows.columns)

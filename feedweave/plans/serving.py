@@ -136,6 +136,5 @@ def write_serving_table(df: DataFrame, path: str, layout: ServingLayout, buckets
         df, part = with_partition_copy(df, layout.text_partition)
         parts.append(part)
         helpers.append(part)
-    spread = "id" if "id" in df.columns else None
-    write_partitioned(df, path, parts, spread_col=spread)
+    write_partitioned(df, path, parts)
     return helpers

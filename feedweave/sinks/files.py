@@ -38,20 +38,17 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists",
-                      spread_col: str | None = None, spread: int = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
     """Write a table partitioned by ``partition_cols``.
 
-    Rows are clustered by the partition columns so each task writes few
-    files per partition value.  Partition values are often skewed (one
-    language or country can hold most rows), so ``spread_col`` hashes each
-    value's rows over ``spread`` tasks instead of sending them all to one.
+    The ``rebalance`` hint clusters rows by the partition columns, so each
+    task writes few files per partition value, and lets adaptive execution
+    split a skewed value (one language or country can hold most rows) over
+    several tasks and merge small ones; file sizes follow the data instead
+    of a fixed fan-out.
     """
     if partition_cols:
-        keys = [F.col(c) for c in partition_cols]
-        if spread_col is not None:
-            keys.append(F.pmod(F.xxhash64(F.col(spread_col)), F.lit(spread)))
-        df = df.repartition(*keys)
+        df = df.hint("rebalance", *partition_cols)
     df.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 

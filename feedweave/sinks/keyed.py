@@ -32,13 +32,11 @@ def bucket_of(key_cols: Sequence[str], buckets: int):
 class KeyedTable:
     """A table keyed by ``key_cols``, stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], buckets: int = 16,
-                 files_per_bucket: int = 1):
+    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.buckets = buckets
-        self.files_per_bucket = files_per_bucket
         self._cached: tuple[int, dict[int, str], set[str]] | None = None
 
     # -- log -------------------------------------------------------------
@@ -135,9 +133,9 @@ class KeyedTable:
                 kept = old.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
                 merged = kept.unionByName(keyed)
             folder = f"{self.root}/data/v={new_version:012d}-{uuid.uuid4().hex[:8]}"
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols], F.lit("spread")),
-                            F.lit(self.files_per_bucket))
-            merged.repartition(BUCKET_COL, spread).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(folder)
+            # Rebalanced by bucket: adaptive execution sizes the write tasks,
+            # and each bucket folder only holds its own rows.
+            merged.hint("rebalance", BUCKET_COL).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(folder)
             for b in touched:
                 new_paths[int(b)] = f"{folder}/{BUCKET_COL}={b}"
         self._commit(new_version, batch_id, new_paths)
