@@ -30,7 +30,10 @@ from feedweave.session import bounded_rows
 
 DEFAULT_PLACE = "Nepal"
 NULL_TEXT = "null"
-INLINE_TERM_LIMIT = 50_000
+# Map lookups against an embedded literal scan its keys, so only gazetteers
+# up to this size resolve in-row; larger ones resolve by joining distinct
+# locations' words with the terms.
+INLINE_TERM_LIMIT = 1_000
 
 
 def read_gazetteer_columns(gazetteer: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def terms(spark):
     return gazetteer_terms(gaz, countries)
 
 
-@pytest.mark.parametrize("inline_limit", [50_000, 0])
+@pytest.mark.parametrize("inline_limit", [1_000, 0])
 def test_worked_cases(spark, terms, inline_limit):
     norm = LocationNormalizer(terms, inline_limit=inline_limit)
     assert (norm.inline is None) == (inline_limit == 0)
