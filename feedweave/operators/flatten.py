@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedweave.functions.entities import fullest_text, hashtags, mention_ids, mention_names, place_rings
 from feedweave.functions.text import format_ring
 from feedweave.functions.times import DEFAULT_SHIFT_ZONE, parse_created_at, shift_to_utc
-from feedweave.schema import FLAT_COLUMNS
 
 # Localised country names recoded on the way into flat rows.
 COUNTRY_RECODES = {"日本": "Japan"}
@@ -121,7 +120,3 @@ def flat_batch(routed: DataFrame, zone: str | None = DEFAULT_SHIFT_ZONE, keep: t
     )
     flat = rows.select(*keep, "pos", *_flat(msg, text, format_ring(F.col("ring")), country, zone))
     return fill_key_defaults(flat) if defaults else flat
-
-
-def flat_columns(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
-    return df.select(*leading, *FLAT_COLUMNS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedweave.functions.times import DEFAULT_SHIFT_ZONE
 from feedweave.operators.filters import filter_since_lang

@@ -42,15 +42,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{WORKSPACE_SUBDIR}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def use_utc(spark: SparkSession) -> None:
     """All feed times are UTC; jobs read and render them in that zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -52,15 +52,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
     df.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned table with partition values kept as written text."""
-    return (
-        spark.read.option("recursiveFileLookup", "false")
-        .option("basePath", path)
-        .parquet(path)
-    )
-
-
 def write_csv(df: DataFrame, path: str, header: bool, mode: str, single_file: bool = False) -> None:
     """Write CSV with lossless options.
 
@@ -100,10 +91,6 @@ def ddl_of(df: DataFrame, columns: Sequence[str] | None = None) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
 
 
-def drop_helpers(df: DataFrame, helpers: Sequence[str]) -> DataFrame:
-    return df.drop(*[h for h in helpers if h in df.columns])
-
-
 def with_partition_copy(df: DataFrame, col: str) -> tuple[DataFrame, str]:
     """Add a text copy of ``col`` to partition by, keeping ``col`` exact in
     the data files ('' and case survive a round trip through folder names)."""
