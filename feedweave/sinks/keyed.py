@@ -6,9 +6,12 @@ commits a small manifest listing, for every bucket, the folder holding
 its current rows.  Readers resolve the newest manifest, so they never see
 a partly written table, and a merge never overwrites files being read.
 
-Each manifest also records the id of the batch that produced it, so a
+Each version also records the id of the batch that produced it, so a
 batch that is delivered again (a replayed micro-batch) is recognised and
-skipped.  The log is written and read with Spark alone.
+skipped.  The commit log holds one row per version; readers load only the
+newest manifest, so the driver's share stays one row per version plus one
+per bucket however long the table lives.  Everything is written and read
+with Spark alone.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version BIGINT, batch_id STRING, bucket INT, path STRING"
+COMMIT_SCHEMA = "version BIGINT, batch_id STRING"
 BUCKET_COL = "key_bucket"
 
 
@@ -40,14 +44,14 @@ class KeyedTable:
         self._cached: tuple[int, dict[int, str], set[str]] | None = None
 
     # -- log -------------------------------------------------------------
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
+    def _manifest(self, version: int) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/v={version:012d}")
 
     def _state(self) -> tuple[int, dict[int, str], set[str]]:
         """(version, bucket -> folder, committed batch ids).
 
-        Read from the log once and then kept up to date by this object's own
-        commits (one writer per table)."""
+        Read once (the commit log, then the newest manifest) and then kept
+        up to date by this object's own commits (one writer per table)."""
         if self._cached is None:
             self._cached = self._read_state()
         version, paths, batches = self._cached
@@ -55,16 +59,17 @@ class KeyedTable:
 
     def _read_state(self) -> tuple[int, dict[int, str], set[str]]:
         try:
-            rows = self._log().collect()
+            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return 0, {}, set()
             raise
-        if not rows:
+        if not commits:
             return 0, {}, set()
-        top = max(r["version"] for r in rows)
-        paths = {int(r["bucket"]): r["path"] for r in rows if r["version"] == top and r["bucket"] is not None}
-        return int(top), paths, {r["batch_id"] for r in rows}
+        top = max(r["version"] for r in commits)
+        rows = self._manifest(top).where("bucket IS NOT NULL").collect()
+        paths = {int(r["bucket"]): r["path"] for r in rows}
+        return int(top), paths, {r["batch_id"] for r in commits}
 
     def current(self) -> tuple[int, dict[int, str]]:
         """(version, bucket -> folder) of the newest committed manifest."""
@@ -76,9 +81,12 @@ class KeyedTable:
         return self._state()[2]
 
     def _commit(self, version: int, batch_id: str, paths: dict[int, str]) -> None:
+        """Write the manifest, then the commit row that makes it current."""
         rows = [(version, batch_id, b, p) for b, p in sorted(paths.items())] or [(version, batch_id, None, None)]
         manifest = self.spark.createDataFrame(rows, LOG_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version:012d}")
+        commit = self.spark.createDataFrame([(version, batch_id)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v={version:012d}")
         batches = self._state()[2] | {batch_id}
         self._cached = (version, dict(paths), batches)
 
