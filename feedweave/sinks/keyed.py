@@ -84,7 +84,9 @@ class KeyedTable:
         """Write the manifest, then the commit row that makes it current."""
         rows = [(version, batch_id, b, p) for b, p in sorted(paths.items())] or [(version, batch_id, None, None)]
         manifest = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/v={version:012d}")
+        # A manifest without a commit row (a writer that died in between) is
+        # not current, so a retry may replace it.
+        manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/_log/v={version:012d}")
         commit = self.spark.createDataFrame([(version, batch_id)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/v={version:012d}")
         batches = self._state()[2] | {batch_id}
