@@ -83,3 +83,17 @@ def test_export_writes_one_headed_file_and_refuses_existing_path(spark, scratch,
         assert handle.readline().startswith("id,created_at,text")
     with pytest.raises(Exception):
         exports.export_posts(posts, out, "2024-01-16", "en")
+
+
+def test_uncommitted_version_is_invisible_and_retried(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)
+    table.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], DDL), "seed")
+    version, paths = table.current()
+    # A writer that died after its manifest but before its commit row.
+    orphan = spark.createDataFrame([(version + 1, "lost", 0, f"{scratch}/nowhere")],
+                                   "version BIGINT, batch_id STRING, bucket INT, path STRING")
+    orphan.write.json(f"{scratch}/crash/_log/v={version + 1:012d}")
+    fresh = KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)
+    assert fresh.current() == (version, paths) and "lost" not in fresh.finished_batches()
+    assert fresh.merge(spark.createDataFrame([(2, "B")], DDL), "retry")
+    assert _rows(KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)) == [(1, "a"), (2, "B")]
