@@ -32,8 +32,17 @@ def format_point(point: Column) -> Column:
     return F.concat(F.lit("("), F.array_join(F.transform(point, lambda v: v.cast("string")), ","), F.lit(")"))
 
 
-def format_ring(ring: Column) -> Column:
-    """Render a ring of ``[lon, lat]`` points as ``((x,y),(x,y),..)``."""
+def format_ring(ring: Column, style: str = "parens") -> Column:
+    """Render a ring of ``[lon, lat]`` points as text.
+
+    ``parens`` (the default) gives ``((x,y),(x,y),..)``; ``quoted`` gives
+    ``"x,y","x,y"``.
+    """
+    if style == "quoted":
+        def quoted(point: Column) -> Column:
+            return F.concat(F.lit('"'), F.array_join(F.transform(point, lambda v: v.cast("string")), ","), F.lit('"'))
+
+        return F.array_join(F.transform(ring, quoted), ",")
     return F.concat(F.lit("("), F.array_join(F.transform(ring, format_point), ","), F.lit(")"))
 
 

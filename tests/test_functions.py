@@ -60,6 +60,8 @@ def test_ring_and_list_text(spark):
     assert ring == "((85.0,27.5),(85.25,28.0))"
     assert _one(spark, format_ring, [], "v ARRAY<ARRAY<DOUBLE>>") == "()"
     assert _one(spark, format_ring, [[0.0001, 1e7]], "v ARRAY<ARRAY<DOUBLE>>") == "((1.0E-4,1.0E7))"
+    quoted = _one(spark, lambda c: format_ring(c, "quoted"), [[85.0, 27.5], [85.25, 28.0]], "v ARRAY<ARRAY<DOUBLE>>")
+    assert quoted == '"85.0,27.5","85.25,28.0"'
     for value, want in [(["a", "b"], "[a,b]"), ([], "[]"), (None, None), (["a", None], "[a,null]")]:
         assert _one(spark, stringify_list, value, "v ARRAY<STRING>") == want
     assert _one(spark, stringify_list, [3, None], "v ARRAY<BIGINT>") == "[3,null]"
