@@ -395,8 +395,11 @@ def replace_or_publish_users(spark: SparkSession, root: str) -> DataFrame:
     store.overwrite(_table(spark, root, "user_docs").select("id_str", "doc"), "stored")
     current = store.read("id_str STRING, doc STRING")
     replacements, unknown = user_plans.replace_or_publish(_kept(spark, root), current)
-    store.merge(replacements, "batch")
-    publish(topic_records(unknown.select(F.col("doc").alias("value")), topics.USERS_RAW), f"{run}/topics")
+    records = topic_records(unknown.select(F.col("doc").alias("value")), topics.USERS_RAW)
+    run_together({
+        "replace": lambda: store.merge(replacements, "batch"),
+        "publish": lambda: publish(records, f"{run}/topics"),
+    })
     stored = store.read("id_str STRING, doc STRING").select(F.lit("stored").alias("action"), "id_str", "doc")
     published = unknown.select(F.lit("published").alias("action"), "id_str", "doc")
     return stored.unionByName(published)
