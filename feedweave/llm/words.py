@@ -55,6 +55,15 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix((total[ends] - total[starts]) * powers[1, starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` bytes; none if there are fewer."""
+    count = max(0, len(raw) - length + 1)
+    powers = _powers_up_to(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_CODES[raw] * powers[0, :len(raw)], out=total[1:])
+    return mix((total[length:] - total[:count]) * powers[1, :count]) if count else total[:0]
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for each run of ``n`` words; none if there are fewer."""
     count = len(words) - n + 1
