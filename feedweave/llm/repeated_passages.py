@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.blocks import partitions_for, whole_texts
 from feedweave.llm.chunks import gather
+from feedweave.llm.planes import restore, squeeze
 from feedweave.llm.words import mix, window_hashes
 from feedweave.sources.tables import read_table
 
 LENGTH, TRIGGER = 50, 20
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: From so many chunks on, a trigger's strings are spread over all tasks.
 COMMON = 64
 ENTRY = np.dtype([("key", "u8"), ("phrase", "u8"), ("first", "i8"), ("last", "i8"), ("offset", "i4"), ("size", "i4")])
@@ -97,9 +98,10 @@ def is_in(values: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
 
 
-def joined(column: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
-    """The arrays of a binary column, one after another; nulls are empty."""
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+def joined(column: pa.ChunkedArray, kind: np.dtype | type) -> tuple[np.ndarray, list[int]]:
+    """The arrays of a column, one after another, and their lengths."""
+    arrays = [restore(x, kind) for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *arrays]), [len(a) for a in arrays]
 
 
 def by_bucket(buckets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def own_triggers(docs: pa.Table, length: int, buckets: int) -> pa.Table:
     """The distinct triggers of a chunk, in a row for each bucket."""
     triggers = np.unique(Chunk(docs, length).triggers)
     order, bounds = by_bucket((triggers % np.uint64(buckets)).astype(np.int64), buckets)
-    rows = [(b, triggers[order[lo:hi]].tobytes()) for b, (lo, hi) in
+    rows = [(b, squeeze(triggers[order[lo:hi]])) for b, (lo, hi) in
             enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if lo < hi]
     return pa.table({"bucket": pa.array([b for b, _ in rows], pa.int32()),
                      "chunk": pa.array([docs["chunk"][0].as_py()] * len(rows), pa.int32()),
@@ -121,8 +123,8 @@ def own_triggers(docs: pa.Table, length: int, buckets: int) -> pa.Table:
 
 def shared_triggers(rows: pa.Table) -> pa.Table:
     """For each chunk its triggers that another chunk has too, the common ones apart."""
-    triggers = joined(rows["triggers"], np.uint64)
-    chunks = np.repeat(rows["chunk"].to_numpy(), [len(x) // 8 for x in rows["triggers"].to_pylist()])
+    triggers, sizes = joined(rows["triggers"], np.uint64)
+    chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
     order, starts = groups_of(triggers)
     sizes = np.diff(np.append(starts, len(order)))
     often = np.empty(len(order), np.int64)
@@ -131,8 +133,8 @@ def shared_triggers(rows: pa.Table) -> pa.Table:
     for chunk in np.unique(chunks[often > 1]):
         mine = chunks == chunk
         out["chunk"].append(chunk)
-        out["shared"].append(triggers[mine & (often > 1) & (often < COMMON)].tobytes())
-        out["common"].append(triggers[mine & (often >= COMMON)].tobytes())
+        out["shared"].append(squeeze(triggers[mine & (often > 1) & (often < COMMON)]))
+        out["common"].append(squeeze(triggers[mine & (often >= COMMON)]))
     return pa.table({"chunk": pa.array(out["chunk"], pa.int32()), "shared": pa.array(out["shared"], pa.binary()),
                      "common": pa.array(out["common"], pa.binary())})
 
@@ -149,7 +151,7 @@ def dictionary(docs: pa.Table, answers: pa.Table, length: int, buckets: int) ->
     ids = chunk.ids[chunk.row]
     order, starts = groups_of(chunk.triggers)
     several = np.minimum.reduceat(ids[order], starts) < np.maximum.reduceat(ids[order], starts)
-    shared, common = (np.sort(joined(answers[c], np.uint64)) for c in ("shared", "common"))
+    shared, common = (np.sort(joined(answers[c], np.uint64)[0]) for c in ("shared", "common"))
     wanted = np.flatnonzero(is_in(chunk.triggers, np.union1d(chunk.triggers[order[starts[several]]],
                                                              np.union1d(shared, common))))
     if not len(wanted):
@@ -180,7 +182,7 @@ def dictionary(docs: pa.Table, answers: pa.Table, length: int, buckets: int) ->
     for b, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         if lo < hi:
             some = order[lo:hi]
-            rows.append((b, entries[some].tobytes(), slices(chunk.raw, begins[some], entries["size"][some]).tobytes()))
+            rows.append((b, squeeze(entries[some]), squeeze(slices(chunk.raw, begins[some], entries["size"][some]))))
     return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()),
                      "chunk": pa.array([docs["chunk"][0].as_py()] * len(rows), pa.int32()),
                      "entries": pa.array([r[1] for r in rows], pa.binary()),
@@ -197,8 +199,8 @@ def slices(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray
 def first_documents(rows: pa.Table, length: int) -> pa.Table:
     """For each chunk, the first document of the strings in its phrases, where
     that is not the only one."""
-    entries, raw = joined(rows["entries"], ENTRY), joined(rows["bytes"], np.uint8)
-    chunks = np.repeat(rows["chunk"].to_numpy(), [len(x) // ENTRY.itemsize for x in rows["entries"].to_pylist()])
+    (entries, sizes), (raw, _) = joined(rows["entries"], ENTRY), joined(rows["bytes"], np.uint8)
+    chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
     places = np.cumsum(entries["size"], dtype=np.int64) - entries["size"]
     # One copy of each phrase, with the first document over all chunks.
     order, starts = groups_of(mix(entries["phrase"] + entries["offset"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
@@ -245,7 +247,7 @@ def first_documents(rows: pa.Table, length: int) -> pa.Table:
     replies, to = replies[useful], to[useful]
     numbers = np.unique(to)
     return pa.table({"chunk": pa.array(numbers, pa.int32()),
-                     "answers": pa.array([replies[to == n].tobytes() for n in numbers], pa.binary())})
+                     "answers": pa.array([squeeze(replies[to == n]) for n in numbers], pa.binary())})
 
 
 def remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
@@ -254,7 +256,8 @@ def remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     kinds = [pa.int64()] * 4 + [pa.binary()]
     if not docs.num_rows:
         return pa.table([pa.array([], k) for k in kinds], names)
-    chunk, known = Chunk(docs, length), np.sort(joined(answers["answers"], ANSWER), order="phrase")
+    chunk, known = Chunk(docs, length), joined(answers["answers"], ANSWER)[0]
+    known = known[np.argsort(known["phrase"], kind="stable")]
     low = np.searchsorted(known["phrase"], chunk.phrases)
     counts = np.searchsorted(known["phrase"], chunk.phrases, side="right") - low
     at = np.repeat(np.arange(len(low)), counts)
