@@ -11,10 +11,11 @@ their sets are similar enough (Jaccard), and linked documents form groups.
    four times, each time without one value, and such pairs always share a key.
    At a similarity of 0.8 one pair in a million shares none.
 3. Within a key, nodes are first compared with one pivot.  That links most
-   groups of copies with one comparison for each node.  Where a key then still
-   holds several groups, the remaining pairs between different groups are
-   compared by signature, in cells of a bounded size.
-4. Pairs with similar signatures are confirmed on their full sets.
+   groups of copies with one comparison for each node.
+4. Where a key then still holds several groups, all its nodes are compared:
+   pair by pair in small keys, and in cells of a bounded size in larger ones,
+   which return the groups that they join instead of pairs.
+5. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ VALUES, CHUNK = 32, 4
 #: Most differing values of a pair that is confirmed; at a similarity of 0.8 more occur once in 10**8 pairs.
 MOST_DIFFERENT = 20
 PIVOT_ROUNDS = 2
-CELL_ROWS = 256
+#: Keys with at most so many rows give pairs; larger ones are compared in cells.
+FEW_ROWS = 8
+CELL_ROWS = 1024
 _RANDOM = np.random.default_rng(80)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, VALUES, dtype=np.uint64)
@@ -84,68 +87,102 @@ def keys_of(nodes: DataFrame) -> DataFrame:
     return rows.join(shared.select("key"), "key")
 
 
-def cell_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of nodes with a common key, different groups and similar signatures.
+def sorted_groups(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Runs of rows that agree in the named columns, from sorted batches."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        named = np.stack([held[c].to_numpy() for c in names])
+        bounds = [0, *(np.flatnonzero((named[:, 1:] != named[:, :-1]).any(axis=0)) + 1).tolist()]
+        for lo, hi in zip(bounds, bounds[1:], strict=False):
+            yield held.slice(lo, hi - lo)
+        held = held.slice(bounds[-1]).combine_chunks()
+    if held is not None and held.num_rows:
+        yield held
 
-    A key's rows are dealt into blocks, and each cell compares two of its
-    blocks, so a common key is spread over many tasks.
+
+def few_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs of nodes of different groups in keys with a few rows."""
+    right = rows.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
+    pairs = rows.withColumnRenamed("node", "a").join(right, "key").where("a < b and component <> other")
+    return pairs.select("a", "b").distinct()
+
+
+def linked_in_cells(rows: DataFrame, docs: DataFrame, words: int, least_percent: int) -> DataFrame:
+    """Which groups are linked by nodes in one of the larger keys.
+
+    A key's rows are dealt into blocks of a bounded size, and each cell holds
+    two of its blocks, so a common key is spread over many tasks.  A cell
+    compares full sets and returns one row for each group that it joins to a
+    smaller one, however many pairs are linked.
     """
     sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
     dealt = rows.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = dealt.select("key", "node", "component", "signature", "block", other).select(
-        "key", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
-        "block", "node", "component", "signature")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))).alias("other")
+    cells = dealt.select("key", "node", "component", "block", other).select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+    sets = shingles_of(docs, rows.select(F.col("node").alias("doc_id")).distinct(), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            cell = np.stack([held[c].to_numpy() for c in ("key", "row", "column")])
-            bounds = np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1
-            if len(bounds):
-                yield pairs(held.slice(0, bounds[-1]), bounds)
-                held = held.slice(bounds[-1]).combine_chunks()
-        if held is not None:
-            cell = np.stack([held[c].to_numpy() for c in ("key", "row", "column")])
-            yield pairs(held, np.append(np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1, held.num_rows))
-
-    def pairs(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        node, group, block, row, column = (table[c].to_numpy() for c in ("node", "component", "block", "row", "column"))
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
-        found = [np.zeros((2, 0), np.int64)]
-        for lo, hi in zip(np.append(0, bounds[:-1]), bounds, strict=True):
-            if row[lo] == column[lo]:
-                left = right = np.arange(lo, hi)
-            else:
-                left, right = (lo + np.flatnonzero(block[lo:hi] == b) for b in (row[lo], column[lo]))
-            near = (values[left, None] != values[right]).sum(axis=2) <= MOST_DIFFERENT
-            a, b = np.nonzero(near & (group[left, None] != group[right]))
-            found.append(np.stack([node[left[a]], node[right[b]]]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return cells.repartition("key", "row", "column").sortWithinPartitions("key", "row", "column").mapInArrow(
+        for cell in sorted_groups(batches, ("key", "low", "high")):
+            groups = cell["component"].to_numpy()
+            least = joined_groups(cell["shingles"].combine_chunks(), groups, least_percent)
+            changed = least != groups
+            pairs = np.unique(np.stack([least[changed], groups[changed]]), axis=1)
+            yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
+
+    with_sets = cells.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    return with_sets.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
         compare, "a long, b long").distinct()
 
 
+def joined_groups(sets: pa.Array, groups: np.ndarray, least_percent: int) -> np.ndarray:
+    """The smallest group that each row's group reaches over similar sets."""
+    sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+    sizes = np.diff(sets.offsets.to_numpy())
+    codes, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)[1:]
+    shared = np.cumsum(counts > 1) - 1  # a shingle that one set has alone is in no intersection
+    row, column = np.repeat(np.arange(len(sizes)), sizes), shared[codes]
+    row, column = row[counts[codes] > 1], column[counts[codes] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        lo, hi = np.searchsorted(column, [start, start + 4096])
+        present = np.zeros((len(sizes), 4096), np.float32)
+        present[row[lo:hi], column[lo:hi] - start] = 1
+        common += present @ present.T
+    linked = 100 * common >= least_percent * (sizes[:, None] + sizes - common)
+    linked |= groups[:, None] == groups
+    least = groups
+    while True:
+        reached = np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
+        if (reached == least).all():
+            return least
+        least = reached
+
+
 def differing(a: str, b: str) -> Column:
     """In how many values two signatures differ."""
     places = F.sequence(F.lit(1), F.lit(2 * VALUES), F.lit(2))
     return F.size(F.filter(places, lambda i: F.substring(a, i, F.lit(2)) != F.substring(b, i, F.lit(2))))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, least_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = whole_texts(docs).join(wanted, "doc_id")
-
+def shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents with the wanted ids."""
     def work(block: pa.RecordBatch) -> list:
         return [block.column("doc_id"), [shingle_set(t, words).view(np.int64)
                                          for t in block.column("text").cast(pa.binary()).to_pylist()]]
 
-    sets = map_blocks(texts, work, "doc_id long, shingles array<long>")
+    return map_blocks(whole_texts(docs).join(wanted, "doc_id"), work, "doc_id long, shingles array<long>")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, words: int, least_percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = shingles_of(docs, wanted, words)
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -184,11 +221,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) ->
             pairs = pairs.groupBy("node").agg(F.min("pivot").alias("pivot")) if step == 0 else \
                 pairs.select("node", "pivot").distinct()
             pairs = pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-            pairs = pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b").where(
-                differing("sign_a", "sign_b") <= MOST_DIFFERENT).select("a", "b")
         else:
-            pairs = cell_pairs(rows.join(signed, "node"))
-        links = confirm(pairs.checkpoint(), docs, words, least_percent)
+            large = rows.groupBy("key").count().where(F.col("count") > FEW_ROWS).select("key")
+            pairs = few_pairs(rows.join(large, "key", "left_anti"))
+        similar = pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b").where(
+            differing("sign_a", "sign_b") <= MOST_DIFFERENT).select("a", "b")
+        links = confirm(similar.checkpoint(), docs, words, least_percent)
+        if step == PIVOT_ROUNDS:
+            links = links.unionAll(linked_in_cells(rows.join(large, "key"), docs, words, least_percent))
         groups = components(links.unionAll(groups.toDF("a", "b")))
         open_rows = with_groups(rows.select("key", "node"))
         several = open_rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
