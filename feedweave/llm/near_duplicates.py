@@ -37,10 +37,10 @@ from feedweave.sources.tables import read_table, spread_over_cores
 VALUES, CHUNK = 32, 4
 #: Most differing values of a pair that is confirmed; at a similarity of 0.8 more occur once in 10**8 pairs.
 MOST_DIFFERENT = 20
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 #: Keys with at most so many rows give pairs; larger ones are compared in cells.
 FEW_ROWS = 8
-CELL_ROWS = 1024
+CELL_ROWS = 2048
 _RANDOM = np.random.default_rng(80)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 2**63, VALUES, dtype=np.uint64)
