@@ -25,6 +25,8 @@ BYTE_CLASSES = np.array([[chr(b) in chars for b in range(256)] for chars in (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".", ",", "!?", "|", "#*$%&<>", "@:/_=",
     "()[]{}", "'\"-;", " ", "\n")], float)
 
+STATISTICS = len(BYTE_CLASSES) + 13
+
 
 def statistics(text: bytes) -> np.ndarray:
     """Statistics of a text: its size, shares of classes of bytes, lengths of
@@ -32,9 +34,10 @@ def statistics(text: bytes) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     starts, ends = word_spans(raw)
     if not len(starts):
-        return np.zeros(len(BYTE_CLASSES) + 13)
+        return np.zeros(STATISTICS)
     lengths = ends - starts
-    counts = np.unique(word_hashes(raw, starts, ends, lower=True), return_counts=True)[1]
+    words = word_hashes(raw, starts, ends, lower=True)
+    counts = np.unique(words, return_counts=True)[1]
     lines = [line for line in text.split(b"\n") if line.strip()]
     line_lengths = np.fromiter(map(len, lines), float, len(lines))
     last = raw[ends - 1]
@@ -43,7 +46,7 @@ def statistics(text: bytes) -> np.ndarray:
         len(counts) / len(starts), len(counts) / np.sqrt(len(starts)), counts.max() / len(starts),
         line_lengths.mean(), line_lengths.std(), len(set(lines)) / len(lines),
         np.isin(last, np.frombuffer(b".,;:!?", np.uint8)).mean(),
-        (word_hashes(raw, starts, ends)[1:] == word_hashes(raw, starts, ends)[:-1]).mean() if len(starts) > 1 else 0.0)))
+        (words[1:] == words[:-1]).mean() if len(words) > 1 else 0.0)))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
@@ -60,11 +63,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         return [block.column("quality"), [statistics(t) for t in block.column("text").cast(pa.binary()).to_pylist()]]
 
     rows = map_blocks(texts, work, "quality double, statistics array<double>").toArrow()
-    order = np.lexsort(np.array(rows["statistics"].to_pylist() or np.zeros((0, 1))).T)
-    found = np.array(rows["statistics"].to_pylist(), float).reshape(len(order), -1)[order]
-    if not len(found):
-        found = np.zeros((0, len(BYTE_CLASSES) + 13))
-    return fit(found, rows["quality"].to_numpy()[order])
+    found = np.array(rows["statistics"].to_pylist(), float).reshape(-1, STATISTICS)
+    order = np.lexsort(found.T)  # the same trees however the rows arrive
+    return fit(found[order], rows["quality"].to_numpy()[order])
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
