@@ -231,6 +231,11 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     return users.latest_per_key(accepted_feed(spark, root))
 
 
+def user_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each author's profile, with its time of validity."""
+    return users.profile_history(accepted_feed(spark, root))
+
+
 def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     """The last delivery of each post id."""
     return posts.dedupe_posts(accepted_feed(spark, root))

@@ -133,6 +133,17 @@ LATEST_USER_SNAPSHOTS = (
     "WITH p AS (" + USER_PROFILES + ")\nSELECT * FROM p WHERE id IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"
 )
+PROFILE_VERSIONS = (
+    "WITH p AS (" + USER_PROFILES + "),\n"
+    "u AS (SELECT DISTINCT id, seq, received_at, {'a': name, 'b': screen_name, 'c': location, 'd': description, "
+    "'e': profile_image_url_https} AS f FROM p JOIN (SELECT DISTINCT seq, received_at FROM messages) USING (seq) "
+    "WHERE id IS NOT NULL),\n"
+    "v AS (SELECT *, lag(seq) OVER w AS earlier, lag(f) OVER w AS g FROM u WINDOW w AS (PARTITION BY id ORDER BY seq))\n"
+    "SELECT id, seq AS from_seq, f.a AS name, f.b AS screen_name, f.c AS location, f.d AS description, "
+    "f.e AS profile_image_url_https, received_at AS valid_from, "
+    "lead(received_at) OVER (PARTITION BY id ORDER BY seq) AS valid_to "
+    "FROM v WHERE earlier IS NULL OR f IS DISTINCT FROM g"
+)
 LAST_DELIVERY_PER_POST = BASE + (
     "\nSELECT id, seq, value FROM fields "
     "WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"
@@ -423,7 +434,8 @@ PLACELESS_TABLE_ROWS = BASE + (
 BY_JOB = {
     "split_rejects": SPLIT_REJECTS, "route_by_country": ROUTES, "filter_country": COUNTRY_NP_MESSAGES,
     "first_matching": FIRST_JP_MESSAGE, "user_profiles": USER_PROFILES, "known_users": KNOWN_AUTHORS,
-    "new_users": NEW_AUTHORS, "latest_per_key": LATEST_USER_SNAPSHOTS, "dedupe_posts": LAST_DELIVERY_PER_POST,
+    "new_users": NEW_AUTHORS, "latest_per_key": LATEST_USER_SNAPSHOTS,
+    "user_profile_history": PROFILE_VERSIONS, "dedupe_posts": LAST_DELIVERY_PER_POST,
     "extract_hashtags": HASHTAG_LISTS, "extract_mentions": MENTION_LISTS, "parse_created_at": CREATED_AT_INSTANTS,
     "shift_to_utc": SHIFTED_CREATED_AT, "explode_rings": PLACE_RINGS, "format_rings": RING_TEXTS,
     "flatten_placed": FLAT_PLACED, "flatten_extended": FLAT_EXTENDED, "flatten_placeless": FLAT_PLACELESS,

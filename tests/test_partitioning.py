@@ -30,3 +30,10 @@ def test_batch_results_ignore_input_partitioning(spark, parts):
         )
 
     assert results(base.repartition(parts)) == results(base.coalesce(1))
+
+
+def test_profile_history_ignores_stretches(spark, small_tables, monkeypatch):
+    """Versions do not depend on where the feed is cut into stretches."""
+    whole = {tuple(r) for r in jobs.user_profile_history(spark, small_tables).collect()}
+    monkeypatch.setattr("feedweave.operators.users.STRETCH", 7)
+    assert {tuple(r) for r in jobs.user_profile_history(spark, small_tables).collect()} == whole
