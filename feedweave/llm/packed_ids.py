@@ -116,7 +116,7 @@ def write_corpus(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
         if held:
             yield flush()
 
-    ordered = texts.repartitionByRange(partitions_for(texts, TARGET_BYTES), "doc_id", "text")
+    ordered = texts.repartitionByRange(partitions_for(texts, TARGET_BYTES), "doc_id")
     packed = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(segments, "segment binary")
     write_files(packed, folder)
 
