@@ -39,7 +39,7 @@ from feedweave.sources.tables import read_table
 LENGTH, TRIGGER = 50, 20
 CHUNK_BYTES = 8 << 20
 #: From so many chunks on, a trigger's strings are spread over all tasks.
-COMMON = 64
+COMMON = 1000
 ENTRY = np.dtype([("key", "u8"), ("phrase", "u8"), ("first", "i8"), ("last", "i8"), ("offset", "i4"), ("size", "i4")])
 ANSWER = np.dtype([("phrase", "u8"), ("first", "i8"), ("low", "i4"), ("high", "i4")])
 KEPT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -18,7 +18,7 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("common", [2, 64])
+@pytest.mark.parametrize("common", [2, 1000])
 def test_repeated_passages(docs, texts, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "COMMON", common)
     got = {r.doc_id: r for r in repeated_passages.remove_repeated(docs).collect()}
