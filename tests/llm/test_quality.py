@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedweave.llm.attention import CLASSES, CONTEXT, PAD, SYMBOLS, Attention
 from feedweave.llm.boosting import fit
-from feedweave.llm.language_model import score_documents
+from feedweave.llm.language_model import Beginnings, score_documents
 from feedweave.llm.quality import score_quality, train
 from feedweave.llm.repetition import repetition_quality
 
@@ -71,8 +72,27 @@ def test_attention_gradients_and_windows():
         model.weights[name][at] += 1e-4
         assert math.isclose((losses[0] - losses[1]) / 2e-4, gradient[at], rel_tol=1e-3)
     given = np.append(np.full(CONTEXT, PAD), random.integers(0, SYMBOLS, 16))
-    logs = sum(np.exp(model.score(given, np.full(len(given), c))[CONTEXT:]) for c in range(CLASSES))
-    assert np.allclose(logs, 1, atol=1e-3)
+    share = random.random(CLASSES)
+    found = [model.score(given, np.full(len(given), c), share) for c in range(CLASSES)]
+    chances = np.exp([logs[CONTEXT:] for logs, _ in found])
+    assert np.allclose(chances.sum(axis=0), 1, atol=1e-3)
+    assert np.allclose(share @ chances, found[0][1][CONTEXT:], atol=1e-3)
+
+
+def test_beginnings_of_words():
+    opens = np.array([True, True, False, False, True])  # the last id ends a text
+    texts = [[1, 2, 3, 0, 1, 2, 4], [2, 3, 1, 2, 3, 4], [4], [1, 2, 2, 4]]
+    docs = pa.table({"ids": pa.array([np.array(t, np.uint32).tobytes() for t in texts])})
+    begun, items, before = Beginnings(docs, opens), [], []
+    for text in texts:
+        word = (4,)
+        for i in text:
+            before.append(word)
+            items.append((*word, "end" if opens[i] else i))
+            word = (i,) if opens[i] else (*word, i)
+    assert len(set(zip(items, begun.codes.tolist(), strict=True))) == len(set(items)) == len(begun.distinct)
+    counts = np.bincount(begun.codes)[begun.codes]
+    assert begun.seen_before(counts, np.bincount(begun.ids, minlength=5)).tolist() == [before.count(w) for w in before]
 
 
 def test_language_model_scores(docs, texts, no_docs):
