@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.functions import entities, records, text, times
-from feedweave.operators import filters, flatten, locations, posts, routing, users
+from feedweave.operators import filters, flatten, locations, posts, routing, threads, users
 from feedweave.plans import exports, serving, topics
 from feedweave.plans import users as user_plans
 from feedweave.schema import FLAT_COLUMNS, USER_COLUMNS, USER_DDL
@@ -241,6 +241,16 @@ def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     return posts.dedupe_posts(accepted_feed(spark, root))
 
 
+def watched_phrase_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and authors of each watched phrase by day."""
+    return posts.phrase_report(accepted_feed(spark, root), _table(spark, root, "watch_terms"))
+
+
+def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Thread and depth of all posts, new and archived."""
+    return threads.reply_threads(threads.replies(accepted_feed(spark, root), _table(spark, root, "post_archive")))
+
+
 # -- column transforms --------------------------------------------------------
 
 def parse_created_at(spark: SparkSession, root: str) -> DataFrame:

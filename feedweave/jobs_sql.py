@@ -206,6 +206,34 @@ tok AS (
 ), term_seqs AS (
   SELECT DISTINCT seq FROM hits WHERE n = len(words)
 )"""
+PHRASE_DAYS = BASE + "," + TOKENS_CTE + (
+    r""", last AS (
+  SELECT *, CAST({SHIFTED} AS DATE) AS day FROM fields WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+), split AS (
+  SELECT list_filter(regexp_split_to_array(lower(phrase), '\s+'), lambda w: w <> '') AS ws FROM watch_terms
+), named AS (
+  SELECT DISTINCT array_to_string(ws, ' ') AS phrase, list_sort(list_distinct(ws)) AS ws FROM split
+)
+SELECT phrase, day, count(DISTINCT id) AS posts, count(DISTINCT user_id) AS authors
+FROM hits JOIN named ON list_sort(words) = ws JOIN last USING (seq)
+WHERE n = len(words) AND day IS NOT NULL GROUP BY ALL""".replace("{SHIFTED}", SHIFTED)
+)
+REPLY_THREADS = BASE.replace("WITH", "WITH RECURSIVE", 1) + """, posts AS (
+  SELECT id, TRY_CAST(parent AS BIGINT) AS parent_id FROM (
+    SELECT id, seq, in_reply_to_status_id AS parent FROM fields
+    UNION ALL SELECT id, -1, in_reply_to_status_id FROM post_archive)
+  WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, parent_id DESC NULLS LAST) = 1
+), walk AS (
+  SELECT id, id AS reached, [id] AS path FROM posts
+  UNION ALL
+  SELECT w.id, p.parent_id, list_append(path, p.parent_id) FROM walk w JOIN posts p ON w.reached = p.id
+  WHERE p.parent_id IS NOT NULL AND NOT list_contains(path, p.parent_id)
+), ends AS (
+  SELECT w.id, reached AS thread_id, CAST(len(path) - 1 AS INTEGER) AS depth
+  FROM walk w LEFT JOIN posts p ON w.reached = p.id WHERE p.parent_id IS NULL
+)
+SELECT id, parent_id, thread_id, depth FROM posts LEFT JOIN ends USING (id)"""
 ACCOUNT_SEQS_CTE = r"""
 account_seqs AS (
   SELECT DISTINCT seq FROM obj, watch_accounts w
@@ -432,6 +460,7 @@ PLACELESS_TABLE_ROWS = BASE + (
 
 # Query name -> SQL, for every job with a stated result.
 BY_JOB = {
+    "watched_phrase_report": PHRASE_DAYS, "reply_threads": REPLY_THREADS,
     "split_rejects": SPLIT_REJECTS, "route_by_country": ROUTES, "filter_country": COUNTRY_NP_MESSAGES,
     "first_matching": FIRST_JP_MESSAGE, "user_profiles": USER_PROFILES, "known_users": KNOWN_AUTHORS,
     "new_users": NEW_AUTHORS, "latest_per_key": LATEST_USER_SNAPSHOTS,
