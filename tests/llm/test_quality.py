@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.attention import CLASSES, CONTEXT, PAD, SYMBOLS, Attention
 from feedweave.llm.boosting import fit
-from feedweave.llm.language_model import Beginnings, score_documents
+from feedweave.llm.language_model import Words, score_documents, subwords
 from feedweave.llm.quality import score_quality, train
 from feedweave.llm.repetition import repetition_quality
 
@@ -79,20 +79,28 @@ def test_attention_gradients_and_windows():
     assert np.allclose(share @ chances, found[0][1][CONTEXT:], atol=1e-3)
 
 
-def test_beginnings_of_words():
-    opens = np.array([True, True, False, False, True])  # the last id ends a text
-    texts = [[1, 2, 3, 0, 1, 2, 4], [2, 3, 1, 2, 3, 4], [4], [1, 2, 2, 4]]
-    docs = pa.table({"ids": pa.array([np.array(t, np.uint32).tobytes() for t in texts])})
-    begun, items, before = Beginnings(docs, opens), [], []
-    for text in texts:
-        word = (4,)
-        for i in text:
-            before.append(word)
-            items.append((*word, "end" if opens[i] else i))
-            word = (i,) if opens[i] else (*word, i)
-    assert len(set(zip(items, begun.codes.tolist(), strict=True))) == len(set(items)) == len(begun.distinct)
-    counts = np.bincount(begun.codes)[begun.codes]
-    assert begun.seen_before(counts, np.bincount(begun.ids, minlength=5)).tolist() == [before.count(w) for w in before]
+def test_spelling_of_words():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["Unbelievable unbelievers  believe\n", "", "\u00a0x \u65e5\u672c UNBELIEVABLE <|endoftext|>", " \t "]
+    for more in ([], ["\u00a0 \u00a0 \u2003"]):
+        check_spelling(texts + more, ranks)
+
+
+def check_spelling(texts, ranks):
+    words = Words([t.encode() for t in texts], ranks)
+    places, sizes = words.places()
+    encoder, ids = subwords(ranks), words.spelling[places].tolist()
+    at, begun = 0, {}
+    for text, size in zip(texts, sizes, strict=True):
+        assert ids[at + size - 1] == encoder.n_vocab
+        assert encoder.decode(ids[at:at + size - 1]) == "".join(" " + w.lower() for w in WORD.findall(text))
+        at += size
+    for place in places.tolist():
+        first = place
+        while not words.opens[first]:
+            first -= 1
+        begun.setdefault(tuple(words.spelling[first:place + 1].tolist()), set()).add(int(words.begun[place]))
+    assert all(len(x) == 1 for x in begun.values()) and len(set.union(*begun.values())) == len(begun) == len(words.beginnings)
 
 
 def test_language_model_scores(docs, texts, no_docs):
