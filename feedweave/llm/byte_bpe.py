@@ -31,12 +31,15 @@ def byte_letters() -> dict[int, str]:
 def byte_bpe(path: str) -> ChunkEncoder:
     """The encoder of a tokenizer file, one for each process.
 
-    Strings of special tokens inside a text are ordinary text.
+    A text that holds an added token, such as ``<|endoftext|>``, is encoded in
+    one piece by the library, which finds these tokens before it cuts.
     """
     tokenizer = Tokenizer.from_file(path)
     if "ByteLevel" not in str(type(tokenizer.pre_tokenizer)) or tokenizer.normalizer is not None:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     tokenize, letters = tokenizer.model.tokenize, byte_letters()
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    whole = re.compile("|".join(added) or r"(?!)")
     known: dict[str, list[int]] = {}
 
     def word(part: str) -> list[int]:
@@ -48,12 +51,16 @@ def byte_bpe(path: str) -> ChunkEncoder:
                 known[part] = ids
         return ids
 
+    def ids_of(chunk: str) -> list[int]:
+        if whole.search(chunk):
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
+        return [i for part in PRE_TOKENS.findall(chunk) for i in word(part)]
+
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array([i for part in PRE_TOKENS.findall(c) for i in word(part)], np.int32).tobytes()
-                for c in chunks]
+        return [np.array(ids_of(c), np.int32).tobytes() for c in chunks]
 
     def plain(texts: pa.Array) -> np.ndarray:
-        return np.array([SPACE_RUN.search(t) is None for t in texts.to_pylist()], bool)
+        return np.array([not (SPACE_RUN.search(t) or whole.search(t)) for t in texts.to_pylist()], bool)
 
     return ChunkEncoder(lambda text, mark: text, plain, encode)
 

@@ -7,10 +7,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from feedweave.llm.byte_bpe import byte_bpe
 from feedweave.llm.packed_ids import Segment, pack, read_corpus, unpack, write_corpus, write_segment
 from feedweave.llm.piece_bpe import round_trip
 
@@ -38,6 +40,15 @@ def test_packed_corpus(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_added_tokens_inside_texts():
+    # Made up for the test: texts that quote a tokenizer's own end mark.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext", "one two"]
+    ids, offsets = byte_bpe(model_file("byte_bpe_50k.json"))(pa.array(texts))
+    tokenizer = Tokenizer.from_file(model_file("byte_bpe_50k.json"))
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_piece_round_trip(docs, texts):
     model = SentencePieceProcessor(model_file=model_file("piece_bpe_32k.model"))
     got = {r.doc_id: r for r in round_trip(docs, model_file("piece_bpe_32k.model")).collect()}
