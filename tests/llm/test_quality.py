@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.attention import CLASSES, CONTEXT, PAD, SYMBOLS, Attention
 from feedweave.llm.boosting import fit
-from feedweave.llm.language_model import Words, score_documents, subwords
+from feedweave.llm.language_model import Words, fit, score_documents, subwords
 from feedweave.llm.quality import score_quality, train
 from feedweave.llm.repetition import repetition_quality
 
@@ -117,3 +117,17 @@ def test_language_model_scores(docs, texts, no_docs):
         assert got[i].score < 0
     assert got[300].score == got[301].score
     assert score_documents(no_docs, F.lit(False), ranks).count() == 0
+
+
+def test_language_model_counts_every_document(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(i, "the river runs to the sea") for i in range(300)] + [(300, "zebra quartz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    model, counts, classes, symbols = fit(docs, ranks, sample_documents=20)
+    encoder = subwords(ranks)
+    expected = Counter(i for _, text in rows for i in [*encoder.encode_ordinary(" " + text), encoder.n_vocab])
+    assert {i: n for i, n in enumerate(counts.tolist()) if n} == expected
+    rare = encoder.encode_ordinary(" zebra quartz")
+    assert len(set(classes[rare])) == len(rare)
+    follows = model.weights["near"][symbols[rare[0]]]
+    assert follows[classes[rare[1]]] > model.weights["near"][symbols[rare[1]]][classes[rare[1]]]
