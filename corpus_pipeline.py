@@ -28,8 +28,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def one_row_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``; of different texts the greatest stays.
+
+    Only ids are counted over all rows.  They are written and read again, so
+    Spark knows their size and moves no texts if few ids are repeated.
+    """
+    folder = new_run_dir(spark, "repeated_ids")
+    docs.groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(folder)
+    repeated = spark.read.parquet(folder)
+    rest = F.struct([c for c in docs.columns if c != "doc_id"])
+    merged = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(rest).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(merged.select("doc_id", "row.*"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep one row of the first document of each group of near-duplicates."""
+    docs = one_row_each(spark, docs)
     copies = near_duplicates(docs).where("not kept")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -41,6 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     keep their text and ``n_chars`` as they are.
     """
     cut = remove_repeated(docs).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("cut"))
+    cut = cut.dropDuplicates(["doc_id"])  # repeated rows have equal cuts
     changed = F.col("cut").isNotNull()
     return docs.join(cut, "doc_id", "left").withColumns({
         "text": F.coalesce("cut", "text"), "n_chars": F.when(changed, F.length("cut")).otherwise(F.col("n_chars"))},
