@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweave.session import new_run_dir
+
 BLOCK_BYTES = 4 << 20
 
 
@@ -66,3 +68,13 @@ def partitions_for(rows: DataFrame, target_bytes: int, column: str = "text") ->
     least the session's number of shuffle partitions."""
     least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(least, -(-text_bytes(rows, column) // target_bytes))
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it again.
+
+    That cuts its lineage, and Spark then knows its size: it broadcasts small tables
+    and so filters a large one at its scan, without moving it."""
+    folder = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)

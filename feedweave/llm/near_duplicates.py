@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.llm.blocks import map_blocks, whole_texts
+from feedweave.llm.blocks import map_blocks, whole_texts, written
 from feedweave.llm.components import components
 from feedweave.llm.words import mix, shingle_set
 from feedweave.session import shared_root
@@ -109,7 +109,7 @@ def few_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
-def linked_in_cells(rows: DataFrame, docs: DataFrame, words: int, least_percent: int) -> DataFrame:
+def linked_in_cells(rows: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Which groups are linked by nodes in one of the larger keys.
 
     A key's rows are dealt into blocks of a bounded size, and each cell holds
@@ -123,7 +123,6 @@ def linked_in_cells(rows: DataFrame, docs: DataFrame, words: int, least_percent:
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block")))).alias("other")
     cells = dealt.select("key", "node", "component", "block", other).select(
         "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
-    sets = shingles_of(docs, rows.select(F.col("node").alias("doc_id")).distinct(), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in sorted_groups(batches, ("key", "low", "high")):
@@ -179,14 +178,15 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return map_blocks(whole_texts(docs).join(wanted, "doc_id"), work, "doc_id long, shingles array<long>")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, least_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingles_of(docs, wanted, words)
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= least_percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+def confirm(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough.
+
+    Both sets of a pair are sent to it, so a set that many pairs need is spread over tasks."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    both = ends.join(sets, "doc_id").groupBy("a", "b").agg(
+        F.max_by("shingles", "doc_id").alias("one"), F.min_by("shingles", "doc_id").alias("other"))
+    common = F.size(F.array_intersect("one", "other"))
+    return both.where(100 * common >= least_percent * (F.size("one") + F.size("other") - common)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -205,6 +205,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) ->
     nodes = nodes.checkpoint()
     signed = nodes.select("node", "signature")
     rows = keys_of(nodes).withColumn("component", F.col("node")).checkpoint()
+    # Texts are read once more, for nodes that share a key; all links are confirmed on these sets.
+    wanted = written(rows.select(F.col("node").alias("doc_id")).distinct(), "candidates")
+    sets = written(shingles_of(docs, wanted, words), "shingles")
     groups = docs.sparkSession.createDataFrame([], "node long, component long")
 
     def with_groups(table: DataFrame) -> DataFrame:
@@ -226,9 +229,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80) ->
             pairs = few_pairs(rows.join(large, "key", "left_anti"))
         similar = pairs.join(signed.toDF("a", "sign_a"), "a").join(signed.toDF("b", "sign_b"), "b").where(
             differing("sign_a", "sign_b") <= MOST_DIFFERENT).select("a", "b")
-        links = confirm(similar.checkpoint(), docs, words, least_percent)
+        links = confirm(written(similar, "pairs"), sets, least_percent)
         if step == PIVOT_ROUNDS:
-            links = links.unionAll(linked_in_cells(rows.join(large, "key"), docs, words, least_percent))
+            links = links.unionAll(linked_in_cells(rows.join(large, "key"), sets, least_percent))
         groups = components(links.unionAll(groups.toDF("a", "b")))
         open_rows = with_groups(rows.select("key", "node"))
         several = open_rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
