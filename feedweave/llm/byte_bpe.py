@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -38,13 +40,17 @@ def byte_bpe(path: str) -> ChunkEncoder:
     if "ByteLevel" not in str(type(tokenizer.pre_tokenizer)) or tokenizer.normalizer is not None:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     tokenize, letters = tokenizer.model.tokenize, byte_letters()
-    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    whole = re.compile("|".join(added) or r"(?!)")
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    whole = re.compile("|".join(map(re.escape, added)) or r"(?!)")
     known: dict[str, list[int]] = {}
+    block = {"has_added": False}
+
+    def new_word(part: str) -> list[int]:
+        return [t.id for t in tokenize(part.encode().decode("latin-1").translate(letters))]
 
     def word(part: str) -> list[int]:
         if (ids := known.get(part)) is None:
-            ids = [t.id for t in tokenize(part.encode().decode("latin-1").translate(letters))]
+            ids = new_word(part)
             if len(part) <= 12:
                 if len(known) > 200_000:
                     known.clear()
@@ -52,15 +58,21 @@ def byte_bpe(path: str) -> ChunkEncoder:
         return ids
 
     def ids_of(chunk: str) -> list[int]:
-        if whole.search(chunk):
+        if chunk.removeprefix(" ").isalpha():  # most chunks are one word, and are themselves remembered
+            return new_word(chunk)
+        if block["has_added"] and whole.search(chunk):
             return tokenizer.encode(chunk, add_special_tokens=False).ids
         return [i for part in PRE_TOKENS.findall(chunk) for i in word(part)]
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(ids_of(c), np.int32).tobytes() for c in chunks]
+        return [array("i", ids_of(c)).tobytes() for c in chunks]
 
     def plain(texts: pa.Array) -> np.ndarray:
-        return np.array([not (SPACE_RUN.search(t) or whole.search(t)) for t in texts.to_pylist()], bool)
+        has_added = np.zeros(len(texts), bool)
+        for content in added:
+            has_added |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        block["has_added"] = has_added.any()
+        return np.array([not SPACE_RUN.search(t) for t in texts.to_pylist()], bool) & ~has_added
 
     return ChunkEncoder(lambda text, mark: text, plain, encode)
 

@@ -129,9 +129,9 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
             for part, piece, data in zip(*(batch.column(i) for i in range(3)), strict=True):
                 if len(data.as_buffer()) > 1:
                     segment = Segment(data.as_buffer())
-                    ends = segment.starts[1:]
-                    sums = [zlib.crc32(segment.ids(a, b).astype("<u4").tobytes())
-                            for a, b in zip(segment.starts[:-1].tolist(), ends.tolist(), strict=True)]
+                    ids = memoryview(segment.ids(0, segment.n_ids).astype("<u4")).cast("B")
+                    bounds = (4 * segment.starts).tolist()
+                    sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                     n = len(sums)
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part.as_py()] * n, pa.int64()), "piece": pa.array([piece.as_py()] * n, pa.int64()),
