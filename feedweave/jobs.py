@@ -21,10 +21,9 @@ from feedweave.functions import entities, records, text, times
 from feedweave.operators import filters, flatten, locations, posts, routing, threads, users
 from feedweave.plans import exports, serving, topics
 from feedweave.plans import users as user_plans
-from feedweave.schema import FLAT_COLUMNS, USER_COLUMNS, USER_DDL
-from feedweave.session import new_run_dir, run_together, use_utc
+from feedweave.schema import FLAT_COLUMNS, USER_COLUMNS
+from feedweave.session import new_run_dir, run_together, prepare
 from feedweave.sinks import files
-from feedweave.sinks.keyed import KeyedTable
 from feedweave.sinks.relational import RelationalTable
 from feedweave.sinks.topics import publish, read_topics, topic_records
 from feedweave.sources.messages import accepted, parse_messages, rejected
@@ -42,7 +41,7 @@ ARCHIVE_COLUMNS = ["id", "created_at"] + [c for c in FLAT_COLUMNS if c not in ("
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     return read_table(spark, root, name)
 
 
@@ -366,14 +365,8 @@ def serving_tables(spark: SparkSession, root: str) -> DataFrame:
     # messages feed all five tables.
     kept = serving.with_clean_user(serving.kept_messages(parsed_feed(spark, root)), normalizer(spark, root))
     staged = files.stage(kept.drop("value"), f"{run}/_stage_messages")
-    rows = serving.rows_from(staged)
-    tables = {
-        "serve_posts_by_id": serving.posts_by_id(rows),
-        "serve_users_by_id": serving.users_by_id(staged),
-        "serve_posts_by_lang": serving.posts_by_lang(rows),
-        "serve_posts_users_by_month": serving.posts_users_by_month(rows),
-        "serve_posts_users_by_country": serving.posts_users_by_country(rows),
-    }
+    tables = serving.tables_of(staged, serving.rows_from(staged))
+
     def write(name: str, df: DataFrame):
         return lambda: _write_and_read(spark, df, name, f"{run}/{name}").count()
 
@@ -387,46 +380,37 @@ def _kept(spark: SparkSession, root: str) -> DataFrame:
     return serving.kept_messages(parsed_feed(spark, root))
 
 
-def user_table(spark: SparkSession, path: str, buckets: int = 16) -> KeyedTable:
-    """The relational user table kept as a keyed table under ``path``."""
-    return KeyedTable(spark, path, ["id"], buckets=buckets)
-
-
 def upsert_users(spark: SparkSession, root: str) -> DataFrame:
-    """Merge one batch of messages into the stored user table."""
-    table = user_table(spark, new_run_dir(spark, "users"))
+    """The stored user table after one batch of messages, written as a new table."""
     stored = _table(spark, root, "stored_users").select(*USER_COLUMNS)
-    table.overwrite(stored, "stored")
-    current = table.read(USER_DDL)
-    changes = user_plans.upsert_changes(_kept(spark, root), current, normalizer(spark, root))
-    table.merge(changes, "batch")
-    return table.read(USER_DDL).select(*USER_COLUMNS)
+    merged = user_plans.upsert_users(_kept(spark, root), stored, normalizer(spark, root))
+    return files.stage(merged, new_run_dir(spark, "users"))
 
 
 def replace_or_publish_users(spark: SparkSession, root: str) -> DataFrame:
     """Replace known users' documents; publish every unknown-user row."""
     run = new_run_dir(spark, "user_docs")
-    store = KeyedTable(spark, f"{run}/store", ["id_str"])
-    store.overwrite(_table(spark, root, "user_docs").select("id_str", "doc"), "stored")
-    current = store.read("id_str STRING, doc STRING")
+    current = _table(spark, root, "user_docs").select("id_str", "doc")
     replacements, unknown = user_plans.replace_or_publish(_kept(spark, root), current)
     records = topic_records(unknown.select(F.col("doc").alias("value")), topics.USERS_RAW)
-    run_together({
-        "replace": lambda: store.merge(replacements, "batch"),
+    written = run_together({
+        "stored": lambda: files.stage(user_plans.replace_rows(current, replacements, "id_str"), f"{run}/store"),
         "publish": lambda: publish(records, f"{run}/topics"),
     })
-    stored = store.read("id_str STRING, doc STRING").select(F.lit("stored").alias("action"), "id_str", "doc")
     published = unknown.select(F.lit("published").alias("action"), "id_str", "doc")
-    return stored.unionByName(published)
+    return written["stored"].select(F.lit("stored").alias("action"), "id_str", "doc").unionByName(published)
 
 
 def merge_posts_into_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the batch's latest flat posts into the keyed post archive."""
-    archive = KeyedTable(spark, new_run_dir(spark, "post_archive"), ["id"])
-    archive.overwrite(_table(spark, root, "post_archive").select(*ARCHIVE_COLUMNS), "stored")
+    """The post archive after the batch: its latest flat posts replace stored ones.
+
+    Only the batch is written, beside the archive, whose files stay as they
+    are.  Readers leave out the archive's rows that the batch replaces; the ids for that are few
+    beside the archive, so Spark can broadcast them."""
+    archive = _table(spark, root, "post_archive").select(*ARCHIVE_COLUMNS)
     batch = serving.posts_by_id(_batch(spark, root)).select(*ARCHIVE_COLUMNS)
-    archive.merge(batch, "batch")
-    return archive.read().select(*ARCHIVE_COLUMNS)
+    batch = files.stage(batch, new_run_dir(spark, "archive_changes"))
+    return user_plans.replace_rows(archive, batch, "id")
 
 
 # -- exports and appends ------------------------------------------------------

@@ -10,6 +10,7 @@ written partitioned for its access path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,26 @@ from feedweave.operators.routing import KEPT_ROUTES, route_by_country
 from feedweave.operators.users import latest_by
 from feedweave.schema import FLAT_COLUMNS, JOINED_COLUMNS, USER_COLUMNS
 from feedweave.sinks.files import with_partition_copy, write_partitioned
-from feedweave.sinks.keyed import bucket_of
 from feedweave.sources.messages import accepted
 
 ORDER = ["seq", "pos"]
 USER_PREFIX = "u_"
 MONTH_COLUMNS = JOINED_COLUMNS + ["created_year", "created_month"]
+#: What identifies a row of each serving table, and its columns.
+KEYS = {
+    "serve_posts_by_id": ["id"],
+    "serve_users_by_id": ["id"],
+    "serve_posts_by_lang": ["lang", "id"],
+    "serve_posts_users_by_month": ["created_year", "created_month", "id"],
+    "serve_posts_users_by_country": ["country", "created_at", "id"],
+}
+COLUMNS = {
+    "serve_posts_by_id": FLAT_COLUMNS,
+    "serve_users_by_id": USER_COLUMNS,
+    "serve_posts_by_lang": FLAT_COLUMNS,
+    "serve_posts_users_by_month": MONTH_COLUMNS,
+    "serve_posts_users_by_country": JOINED_COLUMNS,
+}
 
 
 def kept_messages(parsed: DataFrame) -> DataFrame:
@@ -59,32 +74,51 @@ def _joined(rows: DataFrame) -> DataFrame:
     return rows.select(*ORDER, *user_cols, *FLAT_COLUMNS)
 
 
-def posts_by_id(rows: DataFrame) -> DataFrame:
-    return latest_by(rows.where("id IS NOT NULL"), ["id"], ORDER, FLAT_COLUMNS)
+def posts_by_id(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return latest_by(rows.where("id IS NOT NULL"), KEYS["serve_posts_by_id"], ORDER, [*keep, *FLAT_COLUMNS])
 
 
-def posts_by_lang(rows: DataFrame) -> DataFrame:
-    return latest_by(rows.where("id IS NOT NULL"), ["lang", "id"], ORDER, FLAT_COLUMNS)
+def posts_by_lang(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return latest_by(rows.where("id IS NOT NULL"), KEYS["serve_posts_by_lang"], ORDER, [*keep, *FLAT_COLUMNS])
 
 
 def posts_by_country(rows: DataFrame) -> DataFrame:
     return latest_by(rows.where("id IS NOT NULL"), ["country", "id"], ORDER, FLAT_COLUMNS)
 
 
-def posts_users_by_month(rows: DataFrame) -> DataFrame:
+def posts_users_by_month(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     joined = add_year_month(_joined(rows.where("id IS NOT NULL AND created_at IS NOT NULL")))
-    return latest_by(joined, ["created_year", "created_month", "id"], ORDER, MONTH_COLUMNS)
+    return latest_by(joined, KEYS["serve_posts_users_by_month"], ORDER, [*keep, *MONTH_COLUMNS])
 
 
-def posts_users_by_country(rows: DataFrame) -> DataFrame:
+def posts_users_by_country(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     joined = _joined(rows.where("id IS NOT NULL AND created_at IS NOT NULL"))
-    return latest_by(joined, ["country", "created_at", "id"], ORDER, JOINED_COLUMNS)
+    return latest_by(joined, KEYS["serve_posts_users_by_country"], ORDER, [*keep, *JOINED_COLUMNS])
 
 
-def users_by_id(messages_with_users: DataFrame) -> DataFrame:
+def users_by_id(messages_with_users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per user id, the user fields of the highest-seq message."""
-    users = messages_with_users.select("seq", *[F.col(USER_PREFIX + c).alias(c) for c in USER_COLUMNS])
-    return latest_by(users.where("id IS NOT NULL"), ["id"], ["seq"], USER_COLUMNS)
+    users = messages_with_users.select("seq", F.lit(0).alias("pos"),
+                                       *[F.col(USER_PREFIX + c).alias(c) for c in USER_COLUMNS])
+    return latest_by(users.where("id IS NOT NULL"), KEYS["serve_users_by_id"], ORDER, [*keep, *USER_COLUMNS])
+
+
+def tables_of(messages_with_users: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The five serving tables of one batch.
+
+    With ``keep=ORDER`` their rows can be merged with those of other batches (``merged``)."""
+    return {
+        "serve_posts_by_id": posts_by_id(rows, keep),
+        "serve_users_by_id": users_by_id(messages_with_users, keep),
+        "serve_posts_by_lang": posts_by_lang(rows, keep),
+        "serve_posts_users_by_month": posts_users_by_month(rows, keep),
+        "serve_posts_users_by_country": posts_users_by_country(rows, keep),
+    }
+
+
+def merged(name: str, parts: DataFrame) -> DataFrame:
+    """A serving table from the rows that any number of batches gave it."""
+    return latest_by(parts, KEYS[name], ORDER, COLUMNS[name])
 
 
 def posts_in_range(rows: DataFrame, country: str, start, end) -> DataFrame:
@@ -130,7 +164,7 @@ def write_serving_table(df: DataFrame, path: str, layout: ServingLayout, buckets
     parts = list(layout.partition_by)
     helpers: list[str] = []
     if layout.bucket_key:
-        df = df.withColumn("id_bucket", bucket_of([layout.bucket_key], buckets))
+        df = df.withColumn("id_bucket", F.pmod(F.xxhash64(layout.bucket_key), F.lit(buckets)).cast("int"))
         helpers.append("id_bucket")
     if layout.text_partition:
         df, part = with_partition_copy(df, layout.text_partition)

@@ -42,9 +42,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{WORKSPACE_SUBDIR}/{name}/{uuid.uuid4().hex}"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All feed times are UTC; jobs read and render them in that zone."""
+def prepare(spark: SparkSession) -> None:
+    """Settings that all jobs on the feed need: times are UTC, and of a JSON
+    key that occurs twice in an object the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def bounded_rows(df: DataFrame, limit: int) -> list | None:

@@ -3,14 +3,15 @@
 CSV cannot hold lists or structs, so list columns are rendered as text
 before they are written.  The CSV options below make a write/read round
 trip lossless: NULL stays distinct from '', and commas, quotes, line breaks
-and edge spaces inside values survive.
+and edge spaces inside values survive.  A text that looks like the marker for
+NULL gets one more backslash in front, which reading takes off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The marker written for NULL, distinct from the empty string.
@@ -52,19 +53,28 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
     df.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
+def marker_texts(df: DataFrame, change: Callable[[Column], Column], least: int) -> DataFrame:
+    """Change the texts of at least ``least`` backslashes and an N."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    looks_null = r"^\\{%d,}N\z" % least
+    return df.withColumns({c: F.when(F.col(c).rlike(looks_null), change(F.col(c))).otherwise(F.col(c)) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str, header: bool, mode: str, single_file: bool = False) -> None:
     """Write CSV with lossless options.
 
     ``single_file`` gathers the rows into one output file through one
     shuffle, while the scan and filters upstream stay parallel.
     """
+    df = marker_texts(df, lambda c: F.concat(F.lit("\\"), c), least=1)
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with its schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower()).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower()).schema(schema).csv(path)
+    return marker_texts(rows, lambda c: F.substring(c, 2, 1 << 30), least=2)
 
 
 def export_csv(df: DataFrame, path: str, schema: str) -> DataFrame:

@@ -74,8 +74,3 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rejected rows: ``seq, value, reason``."""
     return parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
-
-
-def accepted_messages(feed: DataFrame) -> DataFrame:
-    """Parse a feed and keep the accepted rows."""
-    return accepted(parse_messages(feed))

@@ -1,63 +1,42 @@
 """The user table kept up to date from the feed, one arrival day per batch.
 
-Each UTC calendar day of ``received_at`` is one batch, applied in date
-order to the table left by the previous day (the insert-versus-update rule
-depends on batch boundaries, so they must be stable).  The days of one
-micro-batch are applied together in a single set-based merge that gives
-the same table as applying them one by one, and are recorded with the
-table's data; after a restart, finished days are skipped, never applied
-twice.  Days must arrive whole and in order (one landed file set per day).
+Each UTC calendar day of ``received_at`` is one batch, applied in date order:
+whether a user is inserted or updated depends on the days it was seen on.
+A micro-batch only writes the states of its users by day, in a folder
+named by its number.  States merge, so a day may be spread over several micro-batches and
+days may arrive in any order; a repeated micro-batch replaces its own folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweave.functions.times import utc_wall
 from feedweave.operators.locations import LocationNormalizer
 from feedweave.plans.serving import kept_messages
-from feedweave.plans.users import upsert_changes
-from feedweave.schema import USER_DDL
-from feedweave.sinks.keyed import KeyedTable
+from feedweave.plans.users import replace_rows, upsert_changes, user_states
 from feedweave.sources.messages import parse_messages
 
 
-def arrival_day(ts_col: str = "received_at"):
+def arrival_day(ts_col: str = "received_at") -> Column:
     return F.to_date(utc_wall(F.col(ts_col))).cast("string")
 
 
-def finished_days(table: KeyedTable) -> set[str]:
-    """Arrival days already applied (each commit records its days)."""
-    return {d for batch in table.finished_batches() for d in batch.split(",") if d}
-
-
-def apply_days(feed_rows: DataFrame, table: KeyedTable, normalizer: LocationNormalizer) -> list[str]:
-    """Apply the not yet finished arrival days of ``feed_rows``, in date
-    order, as one merge that records those days; returns them."""
-    with_day = feed_rows.withColumn("_day", arrival_day())
-    days = sorted(r[0] for r in with_day.select("_day").distinct().collect() if r[0] is not None)
-    todo = [d for d in days if d not in finished_days(table)]
-    if not todo:
-        return []
-    rows = with_day.where(F.col("_day").isin(*todo))
-    kept = kept_messages(parse_messages(rows))
-    changes = upsert_changes(kept, table.read(USER_DDL), normalizer, batch_col="_day")
-    table.merge(changes, ",".join(todo))
-    return todo
-
-
-def start_daily_upsert(feed: DataFrame, table: KeyedTable, normalizer: LocationNormalizer, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Run the daily upsert over a streaming feed (one landed file per
-    arrival day gives one day per micro-batch; a micro-batch holding several
-    whole days applies them in order)."""
+def start_daily_upsert(feed: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the daily states of the users in a streaming feed to ``folder``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_days(batch, table, normalizer)
+        kept = kept_messages(parse_messages(batch.withColumn("_day", arrival_day())))
+        user_states(kept, "_day").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     writer = feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def daily_users(spark: SparkSession, folder: str, stored: DataFrame, normalizer: LocationNormalizer) -> DataFrame:
+    """The user table after all days in ``folder``, starting from ``stored``."""
+    return replace_rows(stored, upsert_changes(spark.read.parquet(folder), stored, normalizer), "id")

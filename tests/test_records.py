@@ -116,3 +116,13 @@ def test_replace_or_publish(spark, root):
         return sorted((i, json.dumps(d, sort_keys=True)) for i, d in pairs)
 
     assert canonical(published) == canonical(unknown)
+
+
+def test_repeated_json_keys_keep_the_last_value(spark, scratch):
+    """A made-up message whose objects hold a key twice is as good as any other."""
+    value = '{"id": 1, "id": 2, "user": {"id": 5, "id_str": "5", "x": 1, "x": [2]}, "b": 1, "b": {"c": 1, "c": 3}}'
+    spark.createDataFrame([(1, value)], "seq BIGINT, value STRING").write.parquet(f"{scratch}/messages.parquet")
+    [document] = jobs.user_documents(spark, scratch).collect()
+    assert document.id_str == "5" and json.loads(document.doc) == {"id": 5, "id_str": "5", "x": [2]}
+    [detached] = jobs.detach_user(spark, scratch).collect()
+    assert json.loads(detached.value) == {"id": 2, "user_id": "5", "screen_name": None, "b": {"c": 3}}

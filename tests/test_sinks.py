@@ -1,4 +1,4 @@
-"""Keyed tables and CSV files."""
+"""CSV files."""
 
 from __future__ import annotations
 
@@ -10,45 +10,14 @@ import pytest
 
 from feedweave.plans import exports
 from feedweave.sinks import files
-from feedweave.sinks.keyed import KeyedTable
-
-DDL = "id BIGINT, v STRING"
-
-
-def _rows(table):
-    return sorted(tuple(r) for r in table.read(DDL).select("id", "v").collect())
-
-
-def test_keyed_merge_replaces_adds_and_skips_replays(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", ["id"], buckets=8)
-    table.overwrite(spark.createDataFrame([(i, f"old{i}") for i in range(20)], DDL), "seed")
-    v1, paths1 = table.current()
-    batch = spark.createDataFrame([(3, "new3"), (25, "new25")], DDL)
-    assert table.merge(batch, "b1")
-    want = sorted([(i, f"old{i}") for i in range(20) if i != 3] + [(3, "new3"), (25, "new25")])
-    assert _rows(table) == want
-    v2, paths2 = table.current()
-    # Only the buckets holding 3 and 25 were rewritten.
-    changed = {b for b in paths2 if paths1.get(b) != paths2[b]}
-    assert 1 <= len(changed) <= 2 and v2 == v1 + 1
-    # The same batch again is recognised, also by a fresh reader of the log.
-    assert not table.merge(batch, "b1")
-    assert not KeyedTable(spark, f"{scratch}/t", ["id"], buckets=8).merge(batch, "b1")
-    assert _rows(KeyedTable(spark, f"{scratch}/t", ["id"], buckets=8)) == want
-    # An empty batch only records its id.
-    assert table.merge(spark.createDataFrame([], DDL), "b2")
-    assert _rows(table) == want and "b2" in table.finished_batches()
-
-
-def test_empty_table_reads_with_schema(spark, scratch):
-    assert KeyedTable(spark, f"{scratch}/none", ["id"]).read(DDL).count() == 0
-
 
 # Values made up to exercise CSV quoting: separators, quotes, line breaks,
 # edge spaces, the empty string and NULL.
 TRICKY = [
     (1, 'a,b', ' lead', 'trail ', dt.datetime(2024, 1, 16, 0, 0, 0, 123456)),
     (2, 'say "hi"', '', None, None),
+    (4, '\\N', '\\\\N', 'N', None),
+    (5, None, '\\N\n', '"\\N"', None),
     (3, 'two\nlines', '\\', 'x\r\ny', dt.datetime(2024, 2, 29, 23, 59, 59)),
 ]
 TRICKY_DDL = "id BIGINT, a STRING, b STRING, c STRING, ts TIMESTAMP"
@@ -66,9 +35,9 @@ def test_append_keeps_earlier_batches(spark, scratch):
     df = spark.createDataFrame(TRICKY, TRICKY_DDL)
     first = files.append_csv(df, f"{scratch}/folder", "1", TRICKY_DDL)
     second = files.append_csv(df.limit(1), f"{scratch}/folder", "2", TRICKY_DDL)
-    assert first.count() == 3 and second.count() == 1
+    assert first.count() == len(TRICKY) and second.count() == 1
     everything = files.read_csv(spark, f"{scratch}/folder", TRICKY_DDL + ", batch_id STRING", header=False)
-    assert everything.count() == 4
+    assert everything.count() == len(TRICKY) + 1
 
 
 def test_export_writes_one_headed_file_and_refuses_existing_path(spark, scratch, small_tables):
@@ -83,17 +52,3 @@ def test_export_writes_one_headed_file_and_refuses_existing_path(spark, scratch,
         assert handle.readline().startswith("id,created_at,text")
     with pytest.raises(Exception):
         exports.export_posts(posts, out, "2024-01-16", "en")
-
-
-def test_uncommitted_version_is_invisible_and_retried(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)
-    table.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], DDL), "seed")
-    version, paths = table.current()
-    # A writer that died after its manifest but before its commit row.
-    orphan = spark.createDataFrame([(version + 1, "lost", 0, f"{scratch}/nowhere")],
-                                   "version BIGINT, batch_id STRING, bucket INT, path STRING")
-    orphan.write.json(f"{scratch}/crash/_log/v={version + 1:012d}")
-    fresh = KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)
-    assert fresh.current() == (version, paths) and "lost" not in fresh.finished_batches()
-    assert fresh.merge(spark.createDataFrame([(2, "B")], DDL), "retry")
-    assert _rows(KeyedTable(spark, f"{scratch}/crash", ["id"], buckets=4)) == [(1, "a"), (2, "B")]
