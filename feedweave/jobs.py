@@ -18,7 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.functions import entities, records, text, times
-from feedweave.operators import filters, flatten, locations, posts, routing, threads, users
+from feedweave.operators import (
+    filters,
+    flatten,
+    history,
+    locations,
+    network,
+    places,
+    posts,
+    reach,
+    reconcile,
+    routing,
+    threads,
+    users,
+)
 from feedweave.plans import exports, serving, topics
 from feedweave.plans import users as user_plans
 from feedweave.schema import FLAT_COLUMNS, USER_COLUMNS
@@ -250,6 +263,42 @@ def reply_threads(spark: SparkSession, root: str) -> DataFrame:
     return threads.reply_threads(threads.replies(accepted_feed(spark, root), _table(spark, root, "post_archive")))
 
 
+def rank_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts by their influence in the network of mentions, replies and retweets."""
+    return network.rank_accounts(accepted_feed(spark, root))
+
+
+def mention_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of accounts that mention each other."""
+    return network.mention_communities(accepted_feed(spark, root))
+
+
+def archive_with_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Archived posts with their author's profile at the time of writing."""
+    return history.with_profiles(_table(spark, root, "post_archive"), user_profile_history(spark, root))
+
+
+def suggest_places(spark: SparkSession, root: str) -> DataFrame:
+    """Gazetteer terms that misspelled user locations probably mean."""
+    return places.suggest_places(_table(spark, root, "stored_users"), normalizer(spark, root))
+
+
+def locate_points(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest known place around the point of each geotagged post."""
+    return places.locate_points(accepted_feed(spark, root))
+
+
+def hashtag_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Authors of each hashtag by week and so far, from stored summaries by day."""
+    posts_by_tag = reach.tagged_posts(accepted_feed(spark, root), _table(spark, root, "post_archive"))
+    return reach.reach(files.stage(reach.daily_reach(posts_by_tag), new_run_dir(spark, "hashtag_authors")))
+
+
+def reconcile_user_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts and fields on which the user table and the document store disagree."""
+    return reconcile.disagreements(_table(spark, root, "stored_users"), _table(spark, root, "user_docs"), normalizer(spark, root))
+
+
 # -- column transforms --------------------------------------------------------
 
 def parse_created_at(spark: SparkSession, root: str) -> DataFrame:
