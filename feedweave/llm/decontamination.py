@@ -8,6 +8,9 @@ item's MinHash sketch.  Items are partitioned by size, as larger ones need
 larger sketches with a lower limit; a document looks up only those of its
 shingles that are below a partition's limit.  Each hit is verified by exact
 containment of the whole sets.
+
+An item of fewer than five words is one shingle of all its words; documents are
+searched for runs of that many words too.
 """
 
 from __future__ import annotations
@@ -36,36 +39,40 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], least_percent: int) -> None:
         self.least_percent = least_percent
-        self.items = [(i, s) for i, text in items if len(s := shingle_set(text, SHINGLE_WORDS))]
+        self.items = []
+        for item_id, text in items:
+            if words := len(word_spans(np.frombuffer(text, np.uint8))[0]):
+                self.items.append((item_id, min(SHINGLE_WORDS, words), shingle_set(text, SHINGLE_WORDS)))
         by_size = defaultdict(lambda: defaultdict(list))
-        for k, (_, shingles) in enumerate(self.items):
+        for k, (_, words, shingles) in enumerate(self.items):
             missing = (100 - least_percent) * len(shingles) // 100
             for h in shingles[:missing + 1].tolist():
-                by_size[len(shingles).bit_length()][h].append(k)
+                by_size[words, len(shingles).bit_length()][h].append(k)
         self.partitions = []
-        for sketches in by_size.values():
+        for (words, _), sketches in by_size.items():
             groups = list(sketches.values())
             keys = np.array(list(sketches), np.uint64)
             table = IntTable({h: n for n, h in enumerate((keys >> np.uint64(1)).astype(np.int64).tolist())}, -1)
-            self.partitions.append((keys.max(), table, groups))
+            self.partitions.append((words, keys.max(), table, groups))
 
     def search(self, text: bytes) -> list[tuple[int, int, int]]:
         """Items in a text, with the shared and all of their shingles."""
         raw = np.frombuffer(text, np.uint8)
         words = word_hashes(raw, *word_spans(raw), lower=True)
-        shingles = ngram_hashes(words, min(SHINGLE_WORDS, len(words))) if len(words) else words
+        shingles = {n: ngram_hashes(words, n) for n in {p[0] for p in self.partitions}}
         candidates: set[int] = set()
-        for limit, table, groups in self.partitions:
-            low = (shingles[shingles <= limit] >> np.uint64(1)).astype(np.int64)
+        for n_words, limit, table, groups in self.partitions:
+            low = (shingles[n_words][shingles[n_words] <= limit] >> np.uint64(1)).astype(np.int64)
             hits = table.get(low)
             for n in set(hits[hits >= 0].tolist()):
                 candidates.update(groups[n])
         if not candidates:
             return []
-        whole = np.unique(shingles)
+        sets = {n: np.unique(shingles[n]) for n in {self.items[k][1] for k in candidates}}
         found = []
         for k in sorted(candidates):
-            item_id, own = self.items[k]
+            item_id, n_words, own = self.items[k]
+            whole = sets[n_words]
             shared = int((whole[np.minimum(np.searchsorted(whole, own), len(whole) - 1)] == own).sum())
             if 100 * shared >= self.least_percent * len(own):
                 found.append((item_id, shared, len(own)))
@@ -76,9 +83,8 @@ def find_items(docs: DataFrame, items: DataFrame, least_percent: int = LEAST_PER
     """A row for each document and item (``item_id``, ``text``) inside it.
 
     Words are compared without regard to the case of A-Z.  An item of fewer
-    than five words has its whole word sequence as its only shingle, which
-    only a document of the same few words shares; an item without words is in
-    no document.  Repeated items count once.
+    than five words is in every document with these words in a row; an item
+    without words is in no document.  Repeated items count once.
     """
     items = items.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     texts = spread_over_cores(whole_texts(docs))

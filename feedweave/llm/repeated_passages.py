@@ -18,8 +18,8 @@ large, repetitive corpus:
    documents of the parse it tells the first document of every string.
 4. The answers go back to the chunks, whose documents drop what they may not keep.
 
-A trigger that is common in many chunks is split: each of its strings goes to
-the task of its own hash.  Documents are dealt into chunks of a bounded size
+Phrases with a trigger that a large share of the chunks has are cut again, by the lowest value of
+a second hash inside each string, and both hashes together choose the task.  Documents are dealt into chunks of a bounded size
 once; all steps use that one exchange, and lost tasks are rebuilt from it.
 """
 
@@ -38,8 +38,9 @@ from feedweave.sources.tables import read_table
 
 LENGTH, TRIGGER = 50, 20
 CHUNK_BYTES = 8 << 20
-#: From so many chunks on, a trigger's strings are spread over all tasks.
-COMMON = 1000
+#: A trigger is common if at least one in so many chunks has it.
+COMMON = 2
+SECOND_HASH = np.uint64(0x5851F42D4C957F2D)
 ENTRY = np.dtype([("key", "u8"), ("phrase", "u8"), ("first", "i8"), ("last", "i8"), ("offset", "i4"), ("size", "i4")])
 ANSWER = np.dtype([("phrase", "u8"), ("first", "i8"), ("low", "i4"), ("high", "i4")])
 KEPT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -48,14 +49,10 @@ KEPT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept bin
 def parse(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of one text: first and last start of their strings, their
     trigger's hash and their own hash."""
-    count = len(raw) - length + 1
+    count, span = len(raw) - length + 1, length - TRIGGER + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    least, width, span = window_hashes(raw, TRIGGER), 1, length - TRIGGER + 1
-    while width < span:
-        step = min(width, span - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
+    least = lowest(window_hashes(raw, TRIGGER), span)
     begins = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     sizes = np.diff(np.append(begins, count))
     pieces = -(-sizes // span)  # only periodic text has longer runs
@@ -68,6 +65,15 @@ def parse(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return begins, ends, least[begins], own
 
 
+def lowest(hashes: np.ndarray, span: int) -> np.ndarray:
+    """The lowest of each ``span`` neighbouring values."""
+    width = 1
+    while width < span:
+        step = min(width, span - width)
+        hashes, width = np.minimum(hashes[:-step], hashes[step:]), width + step
+    return hashes
+
+
 class Chunk:
     """The texts of a chunk as one array of bytes, with all their phrases."""
 
@@ -121,7 +127,7 @@ def own_triggers(docs: pa.Table, length: int, buckets: int) -> pa.Table:
                      "triggers": pa.array([t for _, t in rows], pa.binary())})
 
 
-def shared_triggers(rows: pa.Table) -> pa.Table:
+def shared_triggers(rows: pa.Table, all_chunks: int) -> pa.Table:
     """For each chunk its triggers that another chunk has too, the common ones apart."""
     triggers, sizes = joined(rows["triggers"], np.uint64)
     chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
@@ -133,8 +139,9 @@ def shared_triggers(rows: pa.Table) -> pa.Table:
     for chunk in np.unique(chunks[often > 1]):
         mine = chunks == chunk
         out["chunk"].append(chunk)
-        out["shared"].append(squeeze(triggers[mine & (often > 1) & (often < COMMON)]))
-        out["common"].append(squeeze(triggers[mine & (often >= COMMON)]))
+        common = COMMON * often >= all_chunks
+        out["shared"].append(squeeze(triggers[mine & (often > 1) & ~common]))
+        out["common"].append(squeeze(triggers[mine & (often > 1) & common]))
     return pa.table({"chunk": pa.array(out["chunk"], pa.int32()), "shared": pa.array(out["shared"], pa.binary()),
                      "common": pa.array(out["common"], pa.binary())})
 
@@ -166,17 +173,8 @@ def dictionary(docs: pa.Table, answers: pa.Table, length: int, buckets: int) ->
     begins = chunk.begins[one]
     split = is_in(entries["key"], common)
     if split.any():
-        counts = entries["size"][split] - length + 1
-        single = np.repeat(entries[split], counts)
-        single["offset"] = np.arange(len(single)) - np.repeat(np.cumsum(counts) - counts, counts)
-        single["size"] = length
-        at = np.repeat(begins[split], counts) + single["offset"]
-        factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
-        key = np.zeros(len(at), np.uint64)
-        for i in range(length):
-            key += (chunk.raw[at + i] + np.uint64(1)) * factors[i]
-        single["key"] = mix(key)
-        entries, begins = np.concatenate((entries[~split], single)), np.concatenate((begins[~split], at))
+        cut, starts = cut_again(chunk.raw, entries[split], begins[split], length)
+        entries, begins = np.concatenate((entries[~split], cut)), np.concatenate((begins[~split], starts))
     order, bounds = by_bucket((entries["key"] % np.uint64(buckets)).astype(np.int64), buckets)
     rows = []
     for b, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -189,6 +187,21 @@ def dictionary(docs: pa.Table, answers: pa.Table, length: int, buckets: int) ->
                      "bytes": pa.array([r[2] for r in rows], pa.binary())})
 
 
+def cut_again(raw: np.ndarray, entries: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut phrases where the lowest second hash inside their strings changes.
+
+    Equal strings have an equal one, so they still meet."""
+    counts = entries["size"] - length + 1
+    owner = np.repeat(np.arange(len(entries)), counts)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    second = lowest(mix(window_hashes(raw, TRIGGER) ^ SECOND_HASH), length - TRIGGER + 1)[begins[owner] + offset]
+    first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (second[1:] != second[:-1]))))
+    cut = entries[owner[first]]
+    cut["offset"], cut["size"] = offset[first], np.diff(np.append(first, len(owner))) + length - 1
+    cut["key"] = mix(cut["key"] + second[first] * np.uint64(3))
+    return cut, begins[owner[first]] + offset[first]
+
+
 def slices(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Parts of an array, one after another."""
     sizes = sizes.astype(np.int64)
@@ -293,6 +306,9 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def phrases(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return dictionary(rows, answers, length, count)
 
+    def shared_by(rows: pa.Table) -> pa.Table:
+        return shared_triggers(rows, count)
+
     def firsts(rows: pa.Table) -> pa.Table:
         return first_documents(rows, length)
 
@@ -300,7 +316,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return remove(rows, answers, length)
 
     shared = dealt.groupBy("chunk").applyInArrow(triggers, "bucket int, chunk int, triggers binary").groupBy(
-        "bucket").applyInArrow(shared_triggers, "chunk int, shared binary, common binary")
+        "bucket").applyInArrow(shared_by, "chunk int, shared binary, common binary")
     known = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         phrases, "bucket int, chunk int, entries binary, bytes binary").groupBy("bucket").applyInArrow(
         firsts, "chunk int, answers binary")

@@ -18,7 +18,7 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("common", [2, 1000])
+@pytest.mark.parametrize("common", [0, 2, 1000])
 def test_repeated_passages(docs, texts, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "COMMON", common)
     got = {r.doc_id: r for r in repeated_passages.remove_repeated(docs).collect()}
@@ -52,10 +52,11 @@ def test_near_duplicates(docs, texts, monkeypatch, few_rows):
 
 
 def test_benchmark_items(spark, docs, texts):
-    items = {1: texts[4], 2: " ".join(texts[60].split()[40:80]), 3: "never seen " * 9, 4: None, 5: "two words", 6: ""}
+    items = {1: texts[4], 2: " ".join(texts[60].split()[40:80]), 3: "never seen " * 9, 4: None, 5: "two words", 6: "", 7: " ".join(texts[8].split()[3:6]), 8: texts[9].split()[2]}
     table = spark.createDataFrame([*items.items(), (1, texts[4])], "item_id long, text string")
     want = {(d, i) for d, text in texts.items() for i, item in items.items()
-            if (own := shingles(item, 5)) and 100 * len(own & shingles(text, 5)) >= 80 * len(own)}
+            if (own := shingles(item, 5)) and 100 * len(own & shingles(text, min(5, len(item.split())))) >= 80 * len(own)}
+    assert {i for d, i in want if d < 100} >= {7, 8}
     assert len(want) > 3
     assert sorted((r.doc_id, r.item_id) for r in find_items(docs, table).collect()) == sorted(want)
 
