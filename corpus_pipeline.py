@@ -20,9 +20,13 @@ from feedweave.llm.repeated_passages import remove_repeated
 from feedweave.session import new_run_dir
 from feedweave.sources.tables import read_table
 
+LEAST_ITEM_WORDS = 3
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any other; an empty table stays empty."""
     model = train(docs, training_labels(read_table(spark, sf_dir, "labels")))
     rejected = score_quality(docs, model).where(F.col("score") < GOOD)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -53,14 +57,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that an earlier document holds out of the texts.
 
     Characters that a cut leaves incomplete go too.  Documents without a cut
-    keep their text and ``n_chars`` as they are.
+    keep their text and ``n_chars``, if there is one, as they are.  Null and empty
+    texts stay, and so do repeated rows.
     """
     cut = remove_repeated(docs).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("cut"))
     cut = cut.dropDuplicates(["doc_id"])  # repeated rows have equal cuts
-    changed = F.col("cut").isNotNull()
-    return docs.join(cut, "doc_id", "left").withColumns({
-        "text": F.coalesce("cut", "text"), "n_chars": F.when(changed, F.length("cut")).otherwise(F.col("n_chars"))},
-    ).select(docs.columns)
+    new = {"text": F.coalesce("cuts.cut", "docs.text"), "n_chars": F.coalesce(F.length("cuts.cut"), "docs.n_chars")}
+    both = docs.alias("docs").join(cut.alias("cuts"), F.col("docs.doc_id") == F.col("cuts.doc_id"), "left")
+    return both.select([new[c].alias(c) if c in new else F.col(f"docs.`{c}`") for c in docs.columns])
 
 
 def whole_characters(kept: str) -> Column:
@@ -69,13 +73,18 @@ def whole_characters(kept: str) -> Column:
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item.
+
+    Items of one or two words occur in ordinary texts too, so they are no
+    reason to drop one.  Null and empty texts hold no item and stay."""
+    long_enough = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))) >= LEAST_ITEM_WORDS
+    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark").where(long_enough))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts and check that they decode."""
+    """Encode the texts and check that they decode; one row for each document,
+    a null text as the empty one."""
     return round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
