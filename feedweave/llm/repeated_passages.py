@@ -40,6 +40,7 @@ LENGTH, TRIGGER = 50, 20
 CHUNK_BYTES = 8 << 20
 #: A trigger is common if at least one in so many chunks has it.
 COMMON = 2
+HASHED_BYTES = 1 << 18
 SECOND_HASH = np.uint64(0x5851F42D4C957F2D)
 ENTRY = np.dtype([("key", "u8"), ("phrase", "u8"), ("first", "i8"), ("last", "i8"), ("offset", "i4"), ("size", "i4")])
 ANSWER = np.dtype([("phrase", "u8"), ("first", "i8"), ("low", "i4"), ("high", "i4")])
@@ -194,7 +195,11 @@ def cut_again(raw: np.ndarray, entries: np.ndarray, begins: np.ndarray, length:
     counts = entries["size"] - length + 1
     owner = np.repeat(np.arange(len(entries)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    second = lowest(mix(window_hashes(raw, TRIGGER) ^ SECOND_HASH), length - TRIGGER + 1)[begins[owner] + offset]
+    second = np.empty(len(raw) - length + 1, np.uint64)
+    for at in range(0, len(second), HASHED_BYTES):  # in parts, as each step needs several arrays of this length
+        part = raw[at:at + HASHED_BYTES + length - 1]
+        second[at:at + HASHED_BYTES] = lowest(mix(window_hashes(part, TRIGGER) ^ SECOND_HASH), length - TRIGGER + 1)
+    second = second[begins[owner] + offset]
     first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (second[1:] != second[:-1]))))
     cut = entries[owner[first]]
     cut["offset"], cut["size"] = offset[first], np.diff(np.append(first, len(owner))) + length - 1
