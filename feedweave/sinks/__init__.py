@@ -1,2 +1,2 @@
-"""Writers: staged and partitioned tables, CSV exports, keyed tables,
+"""Writers: staged and partitioned tables, CSV exports,
 topics and relational tables."""

@@ -1,9 +1,9 @@
 """Structured Streaming jobs: topic readers, the country topic filter, the
-daily user upsert and the whole ingest.
+daily user upsert, the whole ingest, trending hashtags, matched replies and
+posting sessions.
 
 Every stream keeps a checkpoint, so a stopped query resumes from its
-committed offsets.  ``foreachBatch`` work is made safe to replay: keyed
-writes record the batch id they committed and skip a repeat, and appends
-land in a folder named by the batch id, which a replay overwrites instead
-of duplicating.
+committed offsets.  ``foreachBatch`` work is made safe to replay: each micro-batch
+writes to a folder named by its id, which a replay overwrites instead of
+duplicating.
 """
