@@ -7,7 +7,9 @@ block, and only chunks that the process has not met lately are encoded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,28 @@ def separator_for(texts: pa.Array) -> str:
     raise ValueError("the texts use every separator")
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which goes through all the
+    small lists of ids again and again and never finds one."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
+
+
+def strings(values: pa.Array, mark: str) -> list[str]:
+    """The values as Python strings, none of which holds ``mark``; joined and
+    split at once, which is much faster than one by one."""
+    if not len(values):
+        return []
+    one = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return pc.binary_join(one, mark)[0].as_py().split(mark)
+
+
 def gather(codes: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Concatenate the value runs numbered by ``codes``; run i has
     ``lengths[i]`` values and the runs lie one after another."""
@@ -56,13 +80,19 @@ class ChunkEncoder:
         if len(self.young) > self.keep:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
-        found = [young.get(c) or old.get(c) for c in chunks]
-        missing = [i for i, ids in enumerate(found) if ids is None]
+        found = list(map(young.get, chunks))
+        missing = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if (ids := old.get(chunks[i])) is None:
+                missing.append(i)
+            else:
+                found[i] = young[chunks[i]] = ids
         for start in range(0, len(missing), AT_ONCE):
             some = missing[start:start + AT_ONCE]
             for i, ids in zip(some, self.encode([chunks[i] for i in some]), strict=True):
                 found[i] = ids
-        young.update((c, ids) for c, ids in zip(chunks, found, strict=True) if len(c) <= 40)
+                if len(chunks[i]) <= 40:
+                    young[chunks[i]] = ids
         return found
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +106,8 @@ class ChunkEncoder:
         pieces = pc.split_pattern(cut, mark)
         numbered = pieces.flatten().dictionary_encode()
         codes = numbered.indices.to_numpy()
-        ids = self._look_up(numbered.dictionary.to_pylist())
+        with no_cycle_search():
+            ids = self._look_up(strings(numbered.dictionary, mark))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = gather(codes, lengths, np.frombuffer(b"".join(ids), np.int32))
         ends = np.concatenate(([0], np.cumsum(lengths[codes])))
