@@ -4,7 +4,9 @@ A package is a ZIP file whose members are stored without compression:
 ``archive/data.warc.gz``, where each record is a gzip member of its own, and
 ``indexes/index.cdxj`` with a line for each record that gives its place.  The
 reader finds the members through the central directory, also that of a ZIP64
-file, and reads single records by their range; nothing is extracted.
+file, lists the places in the indexes, deals them over all tasks and reads each
+record by its own range.  Nothing is extracted and no archive is read whole, so
+archives may have any size.
 
 Pages with the same payload are stored once; the others are revisit records
 that refer to the first one.
@@ -16,21 +18,29 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.llm.binary_files import read_files, write_files
+from feedweave.llm.binary_files import write_files
 from feedweave.session import new_run_dir
 from feedweave.sources.tables import read_table
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 16 << 20
+#: Bytes of an index that are read at a time.
+INDEX_BYTES = 4 << 20
+#: Neighbouring records of so many bytes are read by one task, one after another.
+RUN_BYTES = 8 << 20
+CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)")
 #: Payloads under so many bytes are always stored.
 LEAST_SHARED = 100
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -116,21 +126,56 @@ class Package:
         n_name, n_extra = struct.unpack("<HH", bytes(self.read(header + 26, 4)))
         return header + 30 + n_name + n_extra, size
 
-    def records(self) -> Iterator[tuple[dict[str, str], bytes]]:
-        """Header fields and block of every record in the indexes."""
-        places: dict[str, int] = {}
-        for name in self.members:
-            if name.startswith("indexes/"):
-                for line in bytes(self.read(*self.member(name))).decode().splitlines():
-                    entry = json.loads(line[line.index("{"):])
-                    file = entry["filename"]
-                    start = places.get(file)
-                    if start is None:
-                        start = places[file] = self.member(file)[0]
-                    data = gzip.decompress(self.read(start + entry["offset"], entry["length"]))
-                    head, _, rest = data.partition(b"\r\n\r\n")
-                    fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-                    yield fields, rest[:int(fields["Content-Length"])]
+    def places(self) -> Iterator[tuple[int, int]]:
+        """Place and length of every record that the indexes list."""
+        starts: dict[str, int] = {}
+        for index in self.members:
+            if index.startswith("indexes/") and index.endswith((".cdxj", ".cdx")):
+                for line in self._lines(*self.member(index)):
+                    if "{" in line:
+                        entry = json.loads(line[line.index("{"):])
+                        file = entry["filename"]
+                        if file not in starts:  # some writers leave the folder out
+                            starts[file] = self.member(file if file in self.members else f"archive/{file}")[0]
+                        yield starts[file] + int(entry["offset"]), int(entry["length"])
+
+    def _lines(self, start: int, size: int) -> Iterator[str]:
+        rest = b""
+        for at in range(start, start + size, INDEX_BYTES):
+            *lines, rest = (rest + bytes(self.read(at, min(INDEX_BYTES, start + size - at)))).split(b"\n")
+            yield from (line.decode() for line in lines)
+        yield rest.decode()
+
+
+def by_range(path: str) -> Callable[[int, int], bytes]:
+    """``read(offset, length)`` of a file on any file system that Arrow knows,
+    such as a shared folder, HDFS or an object store."""
+    system, name = FileSystem.from_uri(quote(path, safe=":/@"))
+    file = system.open_input_file(name)
+    return lambda offset, length: file.read_at(length, offset)
+
+
+def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields and block of a compressed record."""
+    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
+    fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+    return fields, rest[:int(fields["Content-Length"])]
+
+
+def describe(data: bytes) -> dict:
+    """The row of ``SCHEMA`` for a compressed record."""
+    fields, block = parse_record(data)
+    http, _, payload = block.partition(b"\r\n\r\n")
+    revisit = fields["WARC-Type"] == "revisit"
+    size = CONTENT_LENGTH.search(http) if revisit else None
+    return {
+        "page_id": page_number(fields["WARC-Record-ID"]),
+        "payload_bytes": (int(size[1]) if size else None) if revisit else len(payload),
+        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit
+        else hashlib.sha256(payload).hexdigest(),
+        "record_type": fields["WARC-Type"],
+        "refers_to": page_number(fields.get("WARC-Refers-To", "")),
+        "url": fields.get("WARC-Target-URI")}
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
@@ -168,34 +213,44 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record: size and digest of its full payload, its type,
-    and for a revisit the page that holds the payload."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    and for a revisit the page that holds the payload.
+
+    The folder may hold packages of other writers too; ``page_id`` is null for
+    records that are not named by a page.  Repeated pages give repeated rows,
+    and the package of an empty table gives none.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for some in batched(Package(by_range(path), size).places(), 10_000):
+                    at, length = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "path": [path] * len(some), "at": pa.array(at, pa.int64()), "length": pa.array(length, pa.int64())})
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, read = None, None
         for batch in batches:
-            for content in batch.column("content"):
-                data = memoryview(content.as_buffer())
-                if len(data) <= 1:
-                    continue  # the file of an empty table
-                found = []
-                for fields, block in Package(lambda at, n, d=data: d[at:at + n], len(data)).records():
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    revisit = fields["WARC-Type"] == "revisit"
-                    found.append({
-                        "page_id": page_number(fields["WARC-Record-ID"]),
-                        "payload_bytes": int(http.rpartition(b": ")[2]) if revisit else len(payload),
-                        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit
-                        else hashlib.sha256(payload).hexdigest(),
-                        "record_type": fields["WARC-Type"],
-                        "refers_to": page_number(fields["WARC-Refers-To"]) if revisit else None,
-                        "url": fields.get("WARC-Target-URI")})
-                yield pa.RecordBatch.from_pylist(found, schema=target)
+            found = []
+            for path, at, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if path != opened:
+                    opened, read = path, by_range(path)
+                found.append(describe(read(at, length)))
+            yield pa.RecordBatch.from_pylist(found, schema=target)
 
     target = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
-    return read_files(spark, folder).mapInArrow(rows, SCHEMA)
+    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 1")
+    tasks = (files.agg(F.sum("length")).first()[0] or 0) // (4 * RUN_BYTES)
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    listed = files.mapInArrow(places, "path string, at long, length long")
+    runs = listed.repartition(tasks, "path", F.floor(F.col("at") / RUN_BYTES)).sortWithinPartitions("path", "at")
+    return runs.mapInArrow(records, SCHEMA)
 
 
-def page_number(name: str) -> int:
-    return int(name.removeprefix("<urn:page:").removesuffix(">"))
+def page_number(name: str) -> int | None:
+    """The page that a record's name stands for, or None."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", name)
+    return int(found[1]) if found else None
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

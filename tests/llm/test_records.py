@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import os
 import zipfile
 
 from feedweave.llm.chat import END, TURN, format_conversations, read_back
-from feedweave.llm.warc import Package, read_packages, write_packages
+from feedweave.llm.warc import Package, read_packages, record, write_packages
 
 
 def sha(text: str) -> str:
@@ -43,6 +44,27 @@ def test_archive_round_trip(spark, scratch):
         assert (r.record_type, r.refers_to) == (("revisit", 1) if page_id == 2 else ("response", None))
 
 
+def test_foreign_archive(spark, tmp_path):
+    """A large made-up package of another writer: 64-bit sizes, two archives, text offsets, no page numbers."""
+    names = ["<urn:uuid:1>", "<urn:page:7>"]
+    with zipfile.ZipFile(tmp_path / "a crawl.wacz", "w") as z:
+        lines = []
+        for i, name in enumerate(names):
+            data = record(0, f"http://{i}.example/", b"hello" * i, "", None, "2024-01-01T00:00:00Z")
+            data = gzip.compress(data.replace(b"<urn:page:0>", name.encode()))
+            with z.open(f"archive/{i}.warc.gz", "w", force_zip64=True) as out:
+                out.write(b"#" * 999 + data)
+            lines.append(f'example)/ 2024 {{"offset": "999", "length": "{len(data)}", "filename": "{i}.warc.gz"}}')
+        z.writestr("indexes/index.cdxj", "\n".join(lines))
+    got = sorted(read_packages(spark, str(tmp_path)).collect(), key=lambda r: r.url)
+    assert [(r.page_id, r.payload_bytes, r.payload_digest) for r in got] == [(None, 0, sha("")), (7, 5, sha("hello"))]
+
+
+def test_empty_archive(spark, scratch):
+    write_packages(spark.createDataFrame([], "page_id long, url string, html string"), scratch)
+    assert read_packages(spark, scratch).count() == 0
+
+
 def test_zip64_directory():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
