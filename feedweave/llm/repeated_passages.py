@@ -41,6 +41,8 @@ CHUNK_BYTES = 8 << 20
 #: A trigger is common if at least one in so many chunks has it.
 COMMON = 2
 HASHED_BYTES = 1 << 18
+#: Bytes of phrases whose strings are sorted together; more only if one key has more.
+SORTED_BYTES = 1 << 20
 SECOND_HASH = np.uint64(0x5851F42D4C957F2D)
 ENTRY = np.dtype([("key", "u8"), ("phrase", "u8"), ("first", "i8"), ("last", "i8"), ("offset", "i4"), ("size", "i4")])
 ANSWER = np.dtype([("phrase", "u8"), ("first", "i8"), ("low", "i4"), ("high", "i4")])
@@ -214,34 +216,23 @@ def slices(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return raw[np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def first_documents(rows: pa.Table, length: int) -> pa.Table:
-    """For each chunk, the first document of the strings in its phrases, where
-    that is not the only one."""
-    (entries, sizes), (raw, _) = joined(rows["entries"], ENTRY), joined(rows["bytes"], np.uint8)
-    chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
-    places = np.cumsum(entries["size"], dtype=np.int64) - entries["size"]
-    # One copy of each phrase, with the first document over all chunks.
-    order, starts = groups_of(mix(entries["phrase"] + entries["offset"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    word = np.empty(len(entries), np.int64)
-    word[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
-    words = entries[order[starts]]
-    first = np.minimum.reduceat(entries["first"][order], starts)
+def spans(words: np.ndarray, first: np.ndarray, places: np.ndarray, raw: np.ndarray,
+          length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of strings with the same first document inside phrases, which are
+    ordered by key, and how many runs each phrase has."""
     counts = words["size"].astype(np.int64) - length + 1
-    # Suffixes of phrases that share their trigger with another phrase, sorted by their first bytes.
-    by_key, key_starts = groups_of(words["key"])
-    sizes = np.diff(np.append(key_starts, len(by_key)))
-    mixed = np.zeros(len(words), bool)
-    mixed[by_key] = np.repeat(sizes > 1, sizes)
-    owner = np.repeat(np.arange(len(words)), np.where(mixed, counts, 1))
-    within = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    # Suffixes of phrases that share their key with another phrase, sorted by their first bytes.
+    new_key = np.concatenate(([True], words["key"][1:] != words["key"][:-1], [True]))
+    mixed = ~(new_key[:-1] & new_key[1:])
+    strings = np.where(mixed, counts, 1)
+    owner = np.repeat(np.arange(len(words)), strings)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
     earliest = first[owner]
     suffix = np.flatnonzero(mixed[owner])
     if len(suffix):
-        at = places[order[starts]][owner[suffix]] + within[suffix]
-        eight = np.zeros(len(raw) - 7, np.uint64)
-        for i in range(8):
-            eight = (eight << np.uint64(8)) | raw[i:len(raw) - 7 + i]
-        columns = [eight[at + min(i, length - 8)] for i in range(0, length, 8)]
+        at = places[owner[suffix]] + within[suffix]
+        eight = np.ndarray((len(raw) - 7,), ">u8", raw, strides=(1,))  # the eight bytes from each place on
+        columns = [eight[at + min(i, length - 8)].astype(np.uint64) for i in range(0, length, 8)]
         ranked = np.lexsort(columns[::-1])
         new = np.zeros(len(ranked), bool)
         new[0] = True
@@ -253,12 +244,35 @@ def first_documents(rows: pa.Table, length: int) -> pa.Table:
     # Neighbouring strings with the same first document make one answer.
     turn = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (earliest[1:] != earliest[:-1]))))
     answers = np.zeros(len(turn), ANSWER)
-    ends = np.append(turn[1:], len(owner)) - 1
-    answers["phrase"], answers["first"] = words["phrase"][owner[turn]], earliest[turn]
-    answers["low"] = words["offset"][owner[turn]] + within[turn]
-    answers["high"] = np.where(mixed[owner[turn]], answers["low"] + ends - turn,
-                               answers["low"] + counts[owner[turn]] - 1)
-    per_word = np.bincount(owner[turn], minlength=len(words))
+    ends, of = np.append(turn[1:], len(owner)) - 1, owner[turn]
+    answers["phrase"], answers["first"] = words["phrase"][of], earliest[turn]
+    answers["low"] = words["offset"][of] + within[turn]
+    answers["high"] = answers["low"] + np.where(mixed[of], ends - turn, counts[of] - 1)
+    return answers, np.bincount(of, minlength=len(words))
+
+
+def first_documents(rows: pa.Table, length: int) -> pa.Table:
+    """For each chunk, the first document of the strings in its phrases, where
+    that is not the only one."""
+    (entries, sizes), (raw, _) = joined(rows["entries"], ENTRY), joined(rows["bytes"], np.uint8)
+    chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
+    places = np.cumsum(entries["size"], dtype=np.int64) - entries["size"]
+    # One copy of each phrase, with the first document over all chunks.
+    order, starts = groups_of(mix(entries["phrase"] + entries["offset"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    word = np.empty(len(entries), np.int64)
+    word[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    by_key, key_starts = groups_of(entries["key"][order[starts]])
+    rank = np.empty(len(by_key), np.int64)
+    rank[by_key] = np.arange(len(by_key))
+    word, words = rank[word], entries[order[starts][by_key]]
+    first = np.minimum.reduceat(entries["first"][order], starts)[by_key]
+    places = places[order[starts][by_key]]
+    # Strings only meet under one key, so a few keys at a time are enough to sort.
+    before = (np.cumsum(words["size"], dtype=np.int64) - words["size"])[key_starts] // SORTED_BYTES
+    edges = [*key_starts[np.flatnonzero(np.diff(before, prepend=-1))].tolist(), len(words)]
+    found = [spans(words[lo:hi], first[lo:hi], places[lo:hi], raw, length)
+             for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
+    answers, per_word = (np.concatenate(x) for x in zip(*found, strict=True))
     replies = gather(word, per_word, answers)
     to, last = (np.repeat(x, per_word[word]) for x in (chunks, entries["last"]))
     useful = replies["first"] < last

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import cloudpickle
 
 from feedweave.llm import near_duplicates, repeated_passages
 from feedweave.llm.decontamination import find_items
@@ -18,9 +19,18 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("common", [0, 2, 1000])
-def test_repeated_passages(docs, texts, monkeypatch, common):
+@pytest.fixture
+def sent_settings():
+    """Send the module's functions to Spark's workers with the settings of the test."""
+    cloudpickle.register_pickle_by_value(repeated_passages)
+    yield
+    cloudpickle.unregister_pickle_by_value(repeated_passages)
+
+
+@pytest.mark.parametrize(("common", "sorted_bytes"), [(0, 1 << 20), (2, 300), (1000, 1)])
+def test_repeated_passages(docs, texts, monkeypatch, sent_settings, common, sorted_bytes):
     monkeypatch.setattr(repeated_passages, "COMMON", common)
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", sorted_bytes)
     got = {r.doc_id: r for r in repeated_passages.remove_repeated(docs).collect()}
     seen: set[bytes] = set()
     for doc_id, text in sorted(texts.items()):
