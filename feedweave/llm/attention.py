@@ -15,7 +15,7 @@ CLASSES, SHARED, SYMBOLS, WIDTH, CONTEXT = 192, 32, 1024, 16, 32
 START, PAD = SYMBOLS, SYMBOLS + 1
 #: Pairs that the overall frequencies count for beside a symbol's own.
 PRIOR = 200
-#: Steps of fitting the weights.
+#: Steps of fitting the weights at least; long sequences take more.
 STEPS = 1500
 
 
@@ -55,33 +55,45 @@ class Attention:
         classes that follow each of them."""
         w, n = self.weights, targets.size
         distance, hidden = context_mask(CONTEXT)
-        x = w["vectors"][symbols]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        scores = q @ k.transpose(0, 2, 1) + w["distance"][distance]
-        scores[:, hidden] = -1e9
-        scores -= scores.max(axis=2, keepdims=True)
-        seen = np.exp(scores)
+        flat = lambda a: a.reshape(n, -1)
+        given, follow = symbols.ravel(), targets.ravel()
+        x = w["vectors"].take(given, axis=0)
+        inner = np.hstack([w["query"], w["key"], w["value"]])
+        q, k, v = np.ascontiguousarray((x @ inner).reshape(*symbols.shape, 3, WIDTH).transpose(2, 0, 1, 3))
+        seen = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+        seen += np.where(hidden, -1e9, w["distance"][distance]).astype(seen.dtype)
+        np.exp(np.minimum(seen, 60, out=seen), out=seen)
         seen /= seen.sum(axis=2, keepdims=True)
-        read = seen @ v
-        logits = w["near"][symbols] + read @ w["far"]
-        logits -= logits.max(axis=2, keepdims=True)
-        chance = np.exp(logits)
-        chance /= chance.sum(axis=2, keepdims=True)
-        picked = np.take_along_axis(chance, targets[..., None], 2)
-        loss = -float(np.log(picked + 1e-20).mean())
-        d = chance / n
-        np.put_along_axis(d, targets[..., None], (picked - 1) / n, 2)
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_read = d @ w["far"].T
-        d_seen = d_read @ v.transpose(0, 2, 1)
-        d_scores = seen * (d_seen - (d_seen * seen).sum(axis=2, keepdims=True))
-        d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_read
-        d_x = d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-        vectors = np.stack([np.bincount(symbols.ravel(), c, SYMBOLS + 2) for c in flat(d_x).T], axis=1)
+        read = flat(seen @ v)
+        # What is read is a mean of values, which bounds the logits.
+        far = w["far"]
+        near = w["near"].take(given, axis=0)
+        excess = np.abs(v).max(axis=(0, 1)) @ np.abs(far).max(axis=1) - 60
+        d = read @ far
+        d += near
+        if excess > 0:
+            d -= d.max(axis=1, keepdims=True)
+        np.exp(d, out=d)
+        total = d @ np.ones(CLASSES, d.dtype)
+        own = np.arange(n), follow
+        loss = -float(np.log(d[own] / total + 1e-20).mean())
+        d[own] -= total
+        scale = (1 / (total * n))[:, None]
+        d_read = (d @ far.T) * scale
+        d_far = (read * scale).T @ d
+        inward = (d_read * read).sum(axis=1).reshape(*symbols.shape, 1)
+        d_read = d_read.reshape(v.shape)
+        d_scores = d_read @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        d_scores -= inward
+        d_scores *= seen
+        d_inner = np.concatenate(
+            [d_scores @ k, d_scores.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_read], axis=2).reshape(n, -1)
+        cells = (given[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+        vectors = np.bincount(cells, (d_inner @ inner.T).ravel(), (SYMBOLS + 2) * WIDTH).reshape(-1, WIDTH)
+        d_query, d_key, d_value = np.split(x.T @ d_inner, 3, axis=1)
         by_distance = d_scores.sum(axis=0)
         return loss, {
-            "vectors": vectors, "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
-            "value": flat(x).T @ flat(d_v), "far": flat(read).T @ flat(d),
+            "vectors": vectors, "query": d_query, "key": d_key, "value": d_value, "far": d_far,
             "distance": np.bincount(distance[~hidden], by_distance[~hidden], CONTEXT)}
 
     def guess(self, pairs: np.ndarray) -> None:
@@ -101,18 +113,26 @@ class Attention:
                 self.weights[name] = fitted[at:at + w.size].reshape(w.shape).astype(np.float32)
                 at += w.size
 
-    def train(self, symbols: np.ndarray, classes: np.ndarray, begin: int = 0, end: int = STEPS, batch: int = 48,
+    def train(self, symbols: np.ndarray, classes: np.ndarray, part: int = 0, parts: int = 1, batch: int = 48,
               rate: float = 0.01, seed: int = 11) -> None:
-        """Fit all weights but the first guesses by Adam on random windows, from
-        step ``begin`` to ``end``; ``classes[i]`` follows ``symbols[i]``."""
-        if len(symbols) < CONTEXT:
+        """Fit all weights but the first guesses by Adam; ``classes[i]`` follows ``symbols[i]``.
+
+        The steps are dealt into ``parts``, of which this takes one.  All parts
+        together take every window of the sequence once, or more often if it is short.
+        """
+        if not len(symbols):
             return
-        random = np.random.default_rng((seed, begin))
+        if len(symbols) < CONTEXT:
+            symbols, classes = np.resize(symbols, CONTEXT), np.resize(classes, CONTEXT)
+        starts = np.minimum(np.arange(0, len(symbols), CONTEXT), len(symbols) - CONTEXT)
+        starts = np.random.default_rng(seed).permutation(starts)
+        steps = max(STEPS, -(-len(starts) // batch))
+        begin, end = steps * part // parts, steps * (part + 1) // parts
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items() if k != "near"}
         for step in range(1, end - begin + 1):
-            at = random.integers(0, len(symbols) - CONTEXT + 1, batch)[:, None] + np.arange(CONTEXT)
+            at = starts.take(np.arange(batch) + (begin + step - 1) * batch, mode="wrap")[:, None] + np.arange(CONTEXT)
             _, gradients = self.gradients(symbols[at], classes[at])
-            pace = rate * (1 - 0.9 * (begin + step) / STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            pace = rate * (1 - 0.9 * (begin + step) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for name, g in gradients.items():
                 mean, square = moments[name]
                 mean += 0.1 * (g - mean)

@@ -10,8 +10,8 @@ that follow each symbol, and of beginnings of words.
 Documents are dealt into chunks once, and each chunk spells every distinct word
 only once.  It sends its distinct items with their counts to the tasks that add
 them up, and gets the sums back in the same order, so neither the vocabulary nor
-the corpus is ever in one place.  The other attention weights are fitted on a
-fixed share of the documents, in tasks whose weights are averaged several times.
+the corpus is ever in one place.  The other attention weights are fitted on all
+training documents too, in tasks whose weights are averaged several times.
 """
 
 from __future__ import annotations
@@ -35,10 +35,8 @@ from feedweave.llm.words import mix, word_hashes, word_spans
 from feedweave.session import shared_root
 from feedweave.sources.tables import read_table
 
-#: The attention weights are fitted on one in so many documents, chosen by a hash of their id.
-SHARE = 64
-#: About how many of them each task fits on; smaller corpora give a larger share.
-SAMPLE_DOCUMENTS = 1000
+#: Small chunks are fitted on together, so that each task has about so many documents.
+TASK_DOCUMENTS = 5000
 #: How often the tasks' weights are averaged.
 ROUNDS = 5
 #: Weights are summed as whole multiples of 1 / UNIT, so the order of adding does not matter.
@@ -52,6 +50,9 @@ EXPECTED = 2
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double, n_subwords long")
+#: The arrays that ``Words`` is made of.
+PARTS = {"sizes": np.int64, "distinct": np.uint64, "codes": np.int32, "spelling": np.int32, "lengths": np.int64}
+SPELLED = "chunk int, doc_ids binary, held_out binary, " + ", ".join(f"{name} binary" for name in PARTS)
 SENT = ["bucket", "chunk", "words", "word_counts", "beginnings", "beginning_counts"]
 
 
@@ -107,6 +108,18 @@ class Words:
         end = np.flatnonzero(self.distinct == END_WORD)
         self.spelling = np.insert(ids, np.append(0, np.cumsum(lengths))[end], subwords(ranks).n_vocab)
         self.lengths = np.insert(lengths, end, 1)
+        self.find_beginnings()
+
+    @classmethod
+    def stored(cls, row: dict[str, bytes]) -> Words:
+        """The words whose arrays a row of ``spelled`` holds."""
+        words = cls.__new__(cls)
+        for name, kind in PARTS.items():
+            setattr(words, name, restore(row[name], kind))
+        words.find_beginnings()
+        return words
+
+    def find_beginnings(self) -> None:
         first = np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         nth = np.arange(len(first)) - first
         total = np.cumsum(mix((self.spelling + (nth << 32) + 1).astype(np.uint64)), dtype=np.uint64)
@@ -121,10 +134,6 @@ class Words:
         return places, np.diff(ends, prepend=0)
 
 
-def words_of(docs: pa.Table, ranks: str) -> Words:
-    return Words(docs["text"].cast(pa.large_binary()).to_pylist(), ranks)
-
-
 def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order by bucket and the bounds of every bucket in it."""
     bucket = (values % np.uint64(buckets)).astype(np.int64)
@@ -132,22 +141,22 @@ def deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def count_chunk(docs: pa.Table, buckets: int, ranks: str) -> pa.Table:
+def count_chunk(row: dict, buckets: int) -> pa.RecordBatch:
     """A chunk's counts in training texts of its words and their beginnings, in a
     row for each bucket."""
-    words, trained = words_of(docs, ranks), ~docs["held_out"].to_numpy()
+    words, trained = Words.stored(row), ~restore(row["held_out"], bool)
     counts = np.bincount(words.codes, np.repeat(trained, words.sizes), len(words.distinct))
     spelled = np.repeat(counts, words.lengths)
     columns = {
         "bucket": pa.array(range(buckets), pa.int32()),
-        "chunk": pa.array([docs["chunk"][0].as_py()] * buckets, pa.int32())}
+        "chunk": pa.array([row["chunk"]] * buckets, pa.int32())}
     for name, items, often in (("word", words.distinct, counts), (
             "beginning", words.beginnings, np.bincount(words.begun, spelled, len(words.beginnings)))):
         order, bounds = deal(items, buckets)
         parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         columns[f"{name}s"] = pa.array([squeeze(items[p]) for p in parts], pa.binary())
         columns[f"{name}_counts"] = pa.array([squeeze(often[p].astype(np.int64)) for p in parts], pa.binary())
-    return pa.table(columns).select(SENT)
+    return pa.RecordBatch.from_pydict({name: columns[name] for name in SENT})
 
 
 def add_up(rows: pa.Table) -> pa.Table:
@@ -179,11 +188,11 @@ def counts_of(items: np.ndarray, answers: pa.ChunkedArray, buckets: int) -> np.n
     return counts
 
 
-def score_chunk(docs: pa.Table, sums: pa.Table, buckets: int, model: Attention, id_counts: np.ndarray,
+def score_chunk(row: dict, sums: pa.Table, buckets: int, model: Attention, id_counts: np.ndarray,
                 classes: np.ndarray, symbols: np.ndarray, ranks: str) -> pa.Table:
     """Both models' scores of a chunk's texts."""
     sums = sums.sort_by("bucket")
-    words = words_of(docs, ranks)
+    words = Words.stored(row)
     counts = counts_of(words.distinct, sums["word_counts"], buckets)
     total, distinct = (sum(sums[c].to_pylist()) for c in ("total", "distinct"))
     starts = np.cumsum(words.sizes) - words.sizes
@@ -223,34 +232,38 @@ def score_chunk(docs: pa.Table, sums: pa.Table, buckets: int, model: Attention,
         score.append(np.add.reduceat(np.log10(chance), first))
     n = len(lengths)
     return pa.table({
-        "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": words.sizes, "n_known": known,
+        "doc_id": restore(row["doc_ids"], np.int64), "held_out": restore(row["held_out"], bool), "n_tokens": words.sizes, "n_known": known,
         "train_tokens": pa.array([total] * n, pa.int64()), "base_score": base, "score": np.round(np.concatenate(score), DECIMALS),
         "n_subwords": lengths})
 
 
-def id_kind(ranks: str) -> type:
-    """The smallest integers that hold all ids and the end."""
-    return np.uint16 if subwords(ranks).n_vocab < 1 << 16 else np.uint32
+def spell_chunk(docs: pa.Table, ranks: str) -> pa.Table:
+    """A chunk's documents in one row: their ids, and the arrays of their words."""
+    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    words = Words(docs["text"].cast(pa.large_binary()).to_pylist(), ranks)
+    arrays = {"doc_ids": docs["doc_id"].to_numpy(), "held_out": docs["held_out"].to_numpy()}
+    arrays |= {name: getattr(words, name).astype(kind) for name, kind in PARTS.items()}
+    return pa.table({"chunk": docs["chunk"][:1]} | {name: pa.array([squeeze(x)], pa.binary()) for name, x in arrays.items()})
 
 
-def spelled(docs: DataFrame, ranks: str) -> DataFrame:
-    """The ids of each document's text, kept so that no later step spells it again."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in split_batch(batch, "text", CHUNK_BYTES):
-                words = words_of(block, ranks)
-                places, sizes = words.places()
-                ids = np.split(words.spelling.astype(id_kind(ranks))[places], np.cumsum(sizes)[:-1])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": block.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
+def spelled(texts: DataFrame, count: int, ranks: str) -> DataFrame:
+    """The words of ``count`` chunks of documents, kept so that no later step spells them again."""
+    shared_root(texts.sparkSession)
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).repartition(count, "chunk")
+    return dealt.groupBy("chunk").applyInArrow(lambda docs: spell_chunk(docs, ranks), SPELLED).checkpoint()
 
-    shared_root(docs.sparkSession)
-    return docs.mapInArrow(work, "doc_id long, ids binary").checkpoint()
 
+def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, one at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
-def ids_in(rows: pa.RecordBatch, ranks: str) -> np.ndarray:
-    """The ids of all rows, one after another; the last id ends each document."""
-    return np.frombuffer(b"".join(rows["ids"].to_pylist()), id_kind(ranks)).astype(np.int64)
+
+def training_ids(row: dict) -> np.ndarray:
+    """The ids of a chunk's training documents, one after another; the last id ends each document."""
+    sizes, codes, lengths, spelling = (restore(row[x], PARTS[x]) for x in ("sizes", "codes", "lengths", "spelling"))
+    return gather(codes[np.repeat(~restore(row["held_out"], bool), sizes)], lengths, spelling)
 
 
 def add_arrays(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
@@ -267,11 +280,11 @@ def add_arrays(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.nd
 
 
 def count_ids(rows: DataFrame, ranks: str) -> np.ndarray:
-    """How often each id occurs in all documents."""
+    """How often each id occurs in all training documents."""
     size = subwords(ranks).n_vocab + 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum((np.bincount(ids_in(b, ranks), minlength=size) for b in batches), np.zeros(size, np.int64))
+        return sum((np.bincount(training_ids(row), minlength=size) for row in rows_in(batches)), np.zeros(size, np.int64))
 
     return add_arrays(rows, work, size)
 
@@ -282,73 +295,81 @@ def steps_of(ids: np.ndarray, classes: np.ndarray, symbols: np.ndarray) -> tuple
     return np.where(before == len(classes) - 1, START, symbols[before]), classes[ids]
 
 
-def count_pairs(rows: DataFrame, classes: np.ndarray, symbols: np.ndarray, ranks: str) -> np.ndarray:
-    """How often each class follows each symbol in all documents."""
+def count_pairs(rows: DataFrame, classes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """How often each class follows each symbol in all training documents."""
     size = (SYMBOLS + 2) * CLASSES
 
     def work(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            given, follow = steps_of(ids_in(batch, ranks), classes, symbols)
+        for row in rows_in(batches):
+            given, follow = steps_of(training_ids(row), classes, symbols)
             total += np.bincount(given * CLASSES + follow, minlength=size)
         return total
 
     return add_arrays(rows, work, size).reshape(-1, CLASSES)
 
 
-def fit(docs: DataFrame, ranks: str, sample_documents: int) -> tuple[Attention, np.ndarray, np.ndarray, np.ndarray]:
-    """The attention model, and the count, class and symbol of each id.
+def learn(chunks: DataFrame, ranks: str, task_documents: int) -> tuple[Attention, np.ndarray, np.ndarray, np.ndarray]:
+    """The attention model, and the count, class and symbol of each id, from the
+    training documents of all chunks.
 
-    Counts come from all documents.  The other weights are fitted on a share of
-    them by tasks that start each round from the mean of their weights.
+    Tasks start each round from the mean of their weights, and go on through their documents.
     """
-    rows = spelled(docs, ranks)
-    id_counts = count_ids(rows, ranks)
+    id_counts = count_ids(chunks, ranks)
     classes, symbols = assign(id_counts)
     model = Attention()
-    model.guess(count_pairs(rows, classes, symbols, ranks))
-    documents = int(id_counts[-1])
-    share = max(1, min(SHARE, documents // sample_documents))
-    tasks = max(1, round(documents / share / sample_documents))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    sample = chosen.repartition(tasks).sortWithinPartitions("doc_id", "ids").checkpoint()
-    bounds = np.linspace(0, STEPS, ROUNDS + 1).astype(int).tolist()
-    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-        def train(batches: Iterator[pa.RecordBatch], begin: int = begin, end: int = end) -> np.ndarray:
-            ids = np.concatenate([np.zeros(0, np.int64), *(ids_in(b, ranks) for b in batches)])
-            if not len(ids):
-                return ids
-            model.train(*steps_of(ids, classes, symbols), begin, end)
+    model.guess(count_pairs(chunks, classes, symbols))
+    dealt = chunks.coalesce(max(1, int(id_counts[-1]) // task_documents))
+    for turn in range(ROUNDS):
+        def train(batches: Iterator[pa.RecordBatch], turn: int = turn) -> np.ndarray:
+            steps = [steps_of(training_ids(row), classes, symbols) for row in rows_in(batches)]
+            given, follow = (np.concatenate([np.zeros(0, np.int16), *(x.astype(np.int16) for x in part)])
+                             for part in (zip(*steps, strict=True) if steps else ((), ())))
+            if not len(given):
+                return np.zeros(0, np.int64)
+            model.train(given, follow, turn, ROUNDS)
             return np.rint(np.append(model.fitted(), 1).astype(float) * UNIT).astype(np.int64)
 
-        sums = add_arrays(sample, train, len(model.fitted()) + 1)
+        sums = add_arrays(dealt, train, len(model.fitted()) + 1)
         if sums[-1]:
             model.take(sums[:-1] / sums[-1])
     return model, id_counts, classes, symbols
 
 
-def score_documents(docs: DataFrame, held_out: Column, ranks: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def fit(docs: DataFrame, ranks: str,
+        sample_documents: int = TASK_DOCUMENTS) -> tuple[Attention, np.ndarray, np.ndarray, np.ndarray]:
+    """The attention model of all the documents, and the count, class and symbol of each id.
+
+    ``sample_documents`` says how many of them each task fits on; none is left out.
+    """
+    texts = docs.select("doc_id", "text", F.lit(False).alias("held_out"))
+    return learn(spelled(texts, partitions_for(texts, CHUNK_BYTES), ranks), ranks, sample_documents)
+
+
+def score_documents(docs: DataFrame, held_out: Column, ranks: str, sample_documents: int = TASK_DOCUMENTS) -> DataFrame:
     """Both log10 probabilities of each text's lower-cased words and its end.
 
-    Documents where ``held_out`` is true are scored but not learned from.  A
-    null text is an empty one: its only token is the end.
+    Documents where ``held_out`` is true are scored but not learned from; all
+    others are, about ``sample_documents`` in each task.  A null text is an empty
+    one: its only token is the end.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
-    model, id_counts, classes, symbols = fit(texts.where("not held_out"), ranks, sample_documents)
     count = partitions_for(texts, CHUNK_BYTES)
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")).repartition(count, "chunk")
+    chunks = spelled(texts, count, ranks)
+    model, id_counts, classes, symbols = learn(chunks, ranks, sample_documents)
 
-    def send(rows: pa.Table) -> pa.Table:
-        return count_chunk(rows, count, ranks)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_in(batches):
+            yield count_chunk(row, count)
 
     def score(rows: pa.Table, sums: pa.Table) -> pa.Table:
-        return score_chunk(rows, sums, count, model, id_counts, classes, symbols, ranks)
+        return score_chunk(rows.to_pylist()[0], sums, count, model, id_counts, classes, symbols, ranks)
 
-    sums = dealt.groupBy("chunk").applyInArrow(
+    sums = chunks.mapInArrow(
         send, "bucket int, chunk int, words binary, word_counts binary, beginnings binary, beginning_counts binary",
-    ).groupBy("bucket").applyInArrow(
+    ).repartition(count, "bucket").groupBy("bucket").applyInArrow(
         add_up, "chunk int, bucket int, word_counts binary, beginning_counts binary, total long, distinct long")
-    return dealt.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(score, SCHEMA)
+    return chunks.repartition(count, "chunk").groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(score, SCHEMA)
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

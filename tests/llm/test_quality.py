@@ -79,6 +79,20 @@ def test_attention_gradients_and_windows():
     assert np.allclose(share @ chances, found[0][1][CONTEXT:], atol=1e-3)
 
 
+def test_training_takes_every_place():
+    class Noted(Attention):
+        def gradients(self, symbols, targets):
+            assert (targets == symbols + 1).all()
+            seen[symbols] = True
+            return 0.0, {}
+
+    for size in (7, 1000, 48 * CONTEXT * 1600 + 5):
+        places, seen = np.arange(size), np.zeros(size, bool)
+        for part in range(3):
+            Noted().train(places, places + 1, part, 3)
+        assert seen.all()
+
+
 def test_spelling_of_words():
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = ["Unbelievable unbelievers  believe\n", "", "\u00a0x \u65e5\u672c UNBELIEVABLE <|endoftext|>", " \t "]
