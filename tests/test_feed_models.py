@@ -264,11 +264,14 @@ def test_matched_replies(spark, scratch):
     for batch in batches:  # the stream stops and starts again between them
         spark.createDataFrame(batch, feed.FEED_DDL).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
         stream = feed.feed_stream(spark, f"{scratch}/landing")
-        replies.start_matching(stream, f"{scratch}/pairs", f"{scratch}/checkpoint").awaitTermination()
-    got = {(r.reply_seq, r.post_seq): r for r in replies.matched_replies(spark, f"{scratch}/pairs").collect()}
+        replies.start_matching(stream, f"{scratch}/matches", f"{scratch}/checkpoint").awaitTermination()
+    got = {(r.reply_seq, r.post_seq): r for r in replies.matched_replies(spark, f"{scratch}/matches").collect()}
     assert set(got) == pairs
     assert (got[2, 1].reply_id, got[2, 1].post_id, got[2, 1].reply_user_id, got[2, 1].post_user_id) == (200, 100, 2000, 1000)
     assert got[2, 1].answer_seconds == 86401 and got[3, 4].answer_seconds == -86401
+    # Only what the last micro-batch brought, and what arrived up to nine days before the latest of the others, is still known.
+    known = spark.read.parquet(f"{scratch}/matches/remembered/{(len(batches) - 1) % 2}")
+    assert {r.seq for r in known.collect()} == {9, 10}
 
 
 def test_disagreeing_stores(spark):
