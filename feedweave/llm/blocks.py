@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweave.llm.chunks import forget_chunks
 from feedweave.session import new_run_dir
 
 BLOCK_BYTES = 4 << 20
@@ -38,11 +39,13 @@ def split_batch(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.R
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], list], schema: str,
-               column: str = "text", limit: int = BLOCK_BYTES) -> DataFrame:
+               column: str = "text", limit: int = BLOCK_BYTES, encodes: bool = False) -> DataFrame:
     """Apply ``work`` to blocks of rows; it returns the columns of ``schema``.
 
     A block holds whole rows, so memory is bounded by ``limit`` or by the
-    longest single text.
+    longest single text.  Spark's Python workers live on from job to job, so
+    work that does not encode texts (``encodes``) first frees what encoders
+    remember, and all work gives unused memory back in the end.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -50,10 +53,13 @@ def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], list], schema:
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not encodes:
+            forget_chunks()
         for batch in batches:
             for block in split_batch(batch, column, limit):
                 columns = [pa.array(v, type=f.type) for v, f in zip(work(block), target, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=target)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

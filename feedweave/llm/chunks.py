@@ -8,6 +8,7 @@ block, and only chunks that the process has not met lately are encoded.
 from __future__ import annotations
 
 import gc
+import weakref
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -60,6 +61,16 @@ def gather(codes: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.nda
     return values[np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+#: All encoders of the process.
+ENCODERS: weakref.WeakSet[ChunkEncoder] = weakref.WeakSet()
+
+
+def forget_chunks() -> None:
+    """Free the chunks that all encoders of the process remember."""
+    for encoder in ENCODERS:
+        encoder.young, encoder.old = {}, {}
+
+
 class ChunkEncoder:
     """Encodes blocks of texts as 32-bit ids.
 
@@ -73,6 +84,7 @@ class ChunkEncoder:
         self.cut, self.plain, self.encode, self.keep = cut, plain, encode, keep
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        ENCODERS.add(self)
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         """Ids of distinct chunks.  Memory is bounded: when ``keep`` chunks are

@@ -228,7 +228,7 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
         return [block.column("doc_id"), np.diff(offsets), digests, decoded]
 
     return map_blocks(spread_over_cores(whole_texts(docs)), work,
-                      "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                      "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", encodes=True)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

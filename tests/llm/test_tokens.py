@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from feedweave.llm.blocks import map_blocks, whole_texts
 from feedweave.llm.byte_bpe import byte_bpe
 from feedweave.llm.packed_ids import Segment, pack, read_corpus, unpack, write_corpus, write_segment
 from feedweave.llm.piece_bpe import round_trip
@@ -49,6 +50,23 @@ def test_added_tokens_inside_texts():
         assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_other_work_frees_what_encoders_remember(spark, docs):
+    """Made-up tasks tell how much the encoders of their process remember."""
+    def remembered(encodes):
+        def work(block):
+            encode = byte_bpe(path)
+            before = len(encode.young) + len(encode.old)
+            encode(block.column("text"))
+            return [[before]]
+
+        return [r.n for r in map_blocks(whole_texts(docs).coalesce(1), work, "n long", encodes=encodes).collect()][0]
+
+    path = model_file("byte_bpe_50k.json")
+    remembered(True)
+    assert remembered(True) > 0
+    assert remembered(False) == 0
+
+
 def test_piece_round_trip(docs, texts):
     model = SentencePieceProcessor(model_file=model_file("piece_bpe_32k.model"))
     got = {r.doc_id: r for r in round_trip(docs, model_file("piece_bpe_32k.model")).collect()}
