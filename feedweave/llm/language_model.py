@@ -42,6 +42,8 @@ ROUNDS = 5
 #: Weights are summed as whole multiples of 1 / UNIT, so the order of adding does not matter.
 UNIT = 1 << 32
 CHUNK_BYTES = 16 << 20
+#: Texts are searched for words in runs of about so many bytes, which stay in a processor's cache.
+READ_BYTES = 32 << 10
 END_WORD = np.uint64(1)
 #: Scores are rounded to so many places: the last ones depend on the processor.
 DECIMALS = 3
@@ -92,17 +94,23 @@ class Words:
     """
 
     def __init__(self, texts: list[bytes], ranks: str) -> None:
-        texts = [t.lower() for t in texts]  # of bytes, A-Z alone
-        hashes, spans, at = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)], 0
-        for text in texts:
-            raw = np.frombuffer(text, np.uint8)
-            found = word_spans(raw)
-            hashes.append(np.append(word_hashes(raw, *found), END_WORD))
-            spans.append(np.append(found, [[len(raw)]] * 2, axis=1) + at)
-            at += len(raw)
-        self.sizes = np.fromiter(map(len, hashes[1:]), np.int64, len(texts))
-        self.distinct, one, self.codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        whole = b"".join(texts)
+        whole = b"".join(t + b"\n" for t in texts).lower()  # of bytes, A-Z alone
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        hashes, spans, sizes = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
+        begin = first = 0
+        while first < len(texts):  # short texts are read together
+            last = max(first + 1, int(np.searchsorted(ends, begin + READ_BYTES, side="right")))
+            raw = np.frombuffer(whole, np.uint8, int(ends[last - 1]) - begin, begin)
+            found, stops = word_spans(raw), ends[first:last] - 1 - begin
+            before = np.searchsorted(found[0], stops)
+            hashes.append(np.insert(word_hashes(raw, *found), before, END_WORD))
+            spans.append(np.insert(found, before, stops, axis=1) + begin)
+            sizes.append(np.diff(before, prepend=0) + 1)
+            begin, first = int(ends[last - 1]), last
+        self.sizes = np.concatenate(sizes)
+        self.distinct, self.codes = np.unique(np.concatenate(hashes), return_inverse=True)
+        one = np.empty(len(self.distinct), np.int64)
+        one[self.codes] = np.arange(len(self.codes))
         lengths, ids = spell(
             [whole[a:b] for a, b in np.concatenate(spans, axis=1)[:, one[self.distinct != END_WORD]].T.tolist()], ranks)
         end = np.flatnonzero(self.distinct == END_WORD)
@@ -260,10 +268,12 @@ def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def training_ids(row: dict) -> np.ndarray:
-    """The ids of a chunk's training documents, one after another; the last id ends each document."""
+def training_ids(row: dict, values: np.ndarray | None = None) -> np.ndarray:
+    """The ids of a chunk's training documents, one after another, or what
+    ``values`` holds for each id; the last id ends each document."""
     sizes, codes, lengths, spelling = (restore(row[x], PARTS[x]) for x in ("sizes", "codes", "lengths", "spelling"))
-    return gather(codes[np.repeat(~restore(row["held_out"], bool), sizes)], lengths, spelling)
+    return gather(codes[np.repeat(~restore(row["held_out"], bool), sizes)], lengths,
+                  spelling if values is None else values[spelling])
 
 
 def add_arrays(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
@@ -289,10 +299,12 @@ def count_ids(rows: DataFrame, ranks: str) -> np.ndarray:
     return add_arrays(rows, work, size)
 
 
-def steps_of(ids: np.ndarray, classes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each id of whole documents, and the id's class."""
-    before = np.concatenate(([len(classes) - 1], ids[:-1]))[:len(ids)]
-    return np.where(before == len(classes) - 1, START, symbols[before]), classes[ids]
+def steps_of(row: dict, classes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol before each id of a chunk's training documents, and the id's class."""
+    both = np.stack([symbols, classes], axis=1).astype(np.int16)
+    both[-1, 0] = START  # after the end of a document the next one starts
+    after, follow = training_ids(row, both.view(np.int32)[:, 0]).view(np.int16).reshape(-1, 2).T
+    return np.concatenate(([np.int16(START)], after[:-1]))[:len(after)], np.ascontiguousarray(follow)
 
 
 def count_pairs(rows: DataFrame, classes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -302,8 +314,8 @@ def count_pairs(rows: DataFrame, classes: np.ndarray, symbols: np.ndarray) -> np
     def work(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size, np.int64)
         for row in rows_in(batches):
-            given, follow = steps_of(training_ids(row), classes, symbols)
-            total += np.bincount(given * CLASSES + follow, minlength=size)
+            given, follow = steps_of(row, classes, symbols)
+            total += np.bincount(given.astype(np.int32) * CLASSES + follow, minlength=size)
         return total
 
     return add_arrays(rows, work, size).reshape(-1, CLASSES)
@@ -322,8 +334,8 @@ def learn(chunks: DataFrame, ranks: str, task_documents: int) -> tuple[Attention
     dealt = chunks.coalesce(max(1, int(id_counts[-1]) // task_documents))
     for turn in range(ROUNDS):
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn) -> np.ndarray:
-            steps = [steps_of(training_ids(row), classes, symbols) for row in rows_in(batches)]
-            given, follow = (np.concatenate([np.zeros(0, np.int16), *(x.astype(np.int16) for x in part)])
+            steps = [steps_of(row, classes, symbols) for row in rows_in(batches)]
+            given, follow = (np.concatenate([np.zeros(0, np.int16), *part])
                              for part in (zip(*steps, strict=True) if steps else ((), ())))
             if not len(given):
                 return np.zeros(0, np.int64)

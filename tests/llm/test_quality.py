@@ -79,6 +79,12 @@ def test_attention_gradients_and_windows():
     assert np.allclose(share @ chances, found[0][1][CONTEXT:], atol=1e-3)
 
 
+def test_gradients_keep_single_precision():
+    places = np.arange(2 * CONTEXT).reshape(2, CONTEXT)
+    _, gradients = Attention().gradients(places, places)
+    assert {g.dtype for g in gradients.values()} == {np.dtype(np.float32)}
+
+
 def test_training_takes_every_place():
     class Noted(Attention):
         def gradients(self, symbols, targets):
@@ -100,6 +106,16 @@ def test_spelling_of_words():
         check_spelling(texts + more, ranks)
 
 
+def test_short_texts_are_read_together(monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    read, spans = [], language_model.word_spans
+    monkeypatch.setattr(language_model, "word_spans", lambda raw: read.append(len(raw)) or spans(raw))
+    texts = ["one two", "", " three\n"] * 100 + ["long " * 20_000, "four"]
+    words = Words([t.encode() for t in texts], ranks)
+    assert len(read) == 3
+    assert words.sizes.tolist() == [len(WORD.findall(t)) + 1 for t in texts]
+
+
 def check_spelling(texts, ranks):
     words = Words([t.encode() for t in texts], ranks)
     places, sizes = words.places()
